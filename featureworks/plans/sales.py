@@ -168,7 +168,9 @@ def monthly_branch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                 ).alias("customer_total"),
         _money((price - price * margin / F.lit(100)) * qty).alias("cogs"),
         _money(price * margin / F.lit(100) * qty).alias("profit"),
-        round_half_even(F.avg("rating"), 2).alias("avg_rating"),
+        # Exact average: with one-decimal ratings, means such as 7.575 are true ties that a
+        # double average would round either way depending on summation order.
+        round_decimal_half_even(F.avg(exact("rating")), 2).alias("avg_rating"),
     )
     return agg.select("branch", "year", "month", F.col("invoices").cast("long"), "quantity",
                       "market_total", "customer_total", "cogs", "profit", "avg_rating")
@@ -561,7 +563,13 @@ SELECT branch, year(d)::INTEGER AS year, month(d)::INTEGER AS month,
        round_even(sum(unit_price::DECIMAL(38,10) * 1.05 * quantity), 2)::DOUBLE AS customer_total,
        round_even(sum(((unit_price - unit_price * gross_margin_pct / 100) * quantity)::DECIMAL(38,18)), 2)::DOUBLE AS cogs,
        round_even(sum((unit_price * gross_margin_pct / 100 * quantity)::DECIMAL(38,18)), 2)::DOUBLE AS profit,
-       round_even(avg(rating) * 100, 0) / 100 AS avg_rating
+       CASE WHEN count(rating) > 0 THEN (
+         (sum((rating * 10000000000)::HUGEINT) * 100 // (count(rating) * 10000000000))
+         + CASE WHEN 2 * (sum((rating * 10000000000)::HUGEINT) * 100 % (count(rating) * 10000000000)) > count(rating) * 10000000000 THEN 1
+                WHEN 2 * (sum((rating * 10000000000)::HUGEINT) * 100 % (count(rating) * 10000000000)) = count(rating) * 10000000000
+                     THEN (sum((rating * 10000000000)::HUGEINT) * 100 // (count(rating) * 10000000000)) % 2
+                ELSE 0 END
+       )::DOUBLE / 100 END AS avg_rating
 FROM v WHERE d IS NOT NULL
 GROUP BY ALL
 """
