@@ -291,3 +291,46 @@ def disaster_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def majority_share(rows: DataFrame, label: str = "target") -> float:
     counts = [r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()]
     return max(counts) / sum(counts) if counts else math.nan
+
+
+def train_subword_bayes(encoded: DataFrame, vocab_size: int, specials: list[int]) -> tuple:
+    """A multinomial naive Bayes over subword ids (special and padding positions left out),
+    returned as ``(log_prior, log_likelihood[class, vocab id])`` NumPy arrays."""
+    import numpy as np
+    from pyspark.ml.feature import CountVectorizer
+
+    words = F.filter(F.transform(F.arrays_zip("input_ids", "attention_mask"),
+                                 lambda z: F.when((z["attention_mask"] == 1) & ~z["input_ids"].isin(*specials),
+                                                  z["input_ids"].cast("string"))), lambda w: w.isNotNull())
+    rows = encoded.withColumn("words", words).withColumn("label", F.col("target").cast("double"))
+    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=1.0).fit(rows)
+    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0).fit(
+        cv.transform(rows))
+    theta = nb.theta.toArray()
+    log_like = np.zeros((theta.shape[0], vocab_size))
+    for j, token_id in enumerate(cv.vocabulary):
+        log_like[:, int(token_id)] = theta[:, j]
+    return nb.pi.toArray(), log_like
+
+
+def post_batch_inference(spark: SparkSession, data_dir: str, model: tuple | None = None) -> DataFrame:
+    """Apply a trained subword text model to every unlabelled post with batched Arrow
+    inference on the 25-id encodings (the model's weights are broadcast once). Without
+    ``model``, a naive Bayes over subword ids is first trained on the labelled posts,
+    standing in for the user's model."""
+    from featureworks.operators.inference import score_batches, subword_bayes_predictor
+    from featureworks.operators.wordpiece import MAX_LEN
+
+    vocab = read_table(spark, data_dir, "wordpiece_vocab")
+    encoder = WordPieceEncoder(spark, vocab)
+    encoded = encode_posts(cleaned(posts(spark, data_dir), lexicon(spark, data_dir)), encoder)
+    if model is None:
+        train = encoded.where(F.col("side") == "train").join(
+            read_table(spark, data_dir, "post_train").select("id", "target"), "id", "inner")
+        size = vocab.agg(F.max("id")).first()[0] + 1
+        model = train_subword_bayes(train, size, [encoder.cls, encoder.sep, encoder.pad])
+    shared = spark.sparkContext.broadcast(model)
+    test = encoded.where(F.col("side") == "test")
+    p = score_batches(subword_bayes_predictor(shared), [F.col("input_ids"), F.col("attention_mask")], [MAX_LEN, MAX_LEN])
+    return test.select("id", p.alias("p_target")).withColumn(
+        "prediction", F.when(F.col("p_target") > 0.5, 1).otherwise(0))

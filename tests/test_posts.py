@@ -235,3 +235,14 @@ def test_disaster_job_history(spark, sf001):
     assert all(0 <= r.accuracy <= 1 and 0 <= r.val_accuracy <= 1 and r.loss >= 0 and r.val_loss >= 0 for r in hist)
     valid = posts.labelled_sides(spark, sf001).where(F.col("split") == "test")
     assert max(r.val_accuracy for r in hist) >= posts.majority_share(valid) + 0.05
+
+
+def test_batch_inference_matches_direct_scores(spark, tiny):
+    import numpy as np
+    out = posts.post_batch_inference(spark, tiny).collect()
+    assert len(out) == spark.read.parquet(f"{tiny}/post_test.parquet").count()
+    assert all(0.0 <= r.p_target <= 1.0 and r.prediction == int(r.p_target > 0.5) for r in out)
+    # The same model applied row by row gives the same probabilities.
+    model = (np.log(np.array([0.5, 0.5])), np.log(np.full((2, 552), 1 / 552)))
+    flat = posts.post_batch_inference(spark, tiny, model=model).collect()
+    assert all(abs(r.p_target - 0.5) < 1e-12 for r in flat)
