@@ -285,6 +285,29 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_totals_exact(current: DataFrame) -> DataFrame:
+    """Per branch and valid sale day: invoices, quantity, and exact (decimal) sales and
+    profit sums; a sum with no non-null term is null."""
+    valid = with_sale_day(current).where(F.col("sale_day").isNotNull())
+    return valid.groupBy("branch", F.col("sale_day").alias("sale_date")).agg(
+        F.count(F.lit(1)).cast("long").alias("invoices"),
+        F.sum(F.col("quantity").cast("long")).alias("quantity"),
+        F.sum(exact(_market_term())).alias("market_total"),
+        F.sum(exact(_profit_term())).alias("profit"),
+    )
+
+
+def rounded_daily_totals(totals: DataFrame) -> DataFrame:
+    return totals.select("branch", "sale_date", "invoices", "quantity",
+                         round_decimal_half_even("market_total", 2).alias("market_total"),
+                         round_decimal_half_even("profit", 2).alias("profit"))
+
+
+def daily_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch form of the streaming daily totals, over the whole table at once."""
+    return rounded_daily_totals(daily_totals_exact(current_invoices(raw_sales(spark, data_dir))))
+
+
 # ---------------------------------------------------------------------------------------
 # Delivery audits
 # ---------------------------------------------------------------------------------------
@@ -663,3 +686,12 @@ LATEST_UPSERT_SQL = f"""
 WITH {_CURRENT_SQL}
 SELECT * FROM cur
 """
+
+DAILY_TOTALS_SQL = f"""
+WITH {_CURRENT_SQL},
+v AS (SELECT *, {_DAY_SQL} AS d FROM cur)
+SELECT branch, d AS sale_date, count(*)::BIGINT AS invoices, sum(quantity)::BIGINT AS quantity,
+       round_even(sum((unit_price * quantity)::DECIMAL(38,18)), 2)::DOUBLE AS market_total,
+       round_even(sum((unit_price * gross_margin_pct / 100 * quantity)::DECIMAL(38,18)), 2)::DOUBLE AS profit
+FROM v WHERE d IS NOT NULL GROUP BY ALL
+"""
