@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions.rounding import EXACT
+from featureworks.session import materialize
 
 _DAY_LAST = 2_147_483_647  # sorts null days after every real one
 
@@ -49,6 +50,8 @@ def running_totals(
     base = df.withColumn("__day", day_key)
     for name, term in terms.items():
         base = base.withColumn(f"__t_{name}", term)
+    # The input feeds the day counts, the bucket totals and the windows: compute it once.
+    base = materialize(base)
 
     # Rows per day decide how finely each day is cut: about ten-way per prefix character.
     per_day = base.groupBy(*parts, "__day").agg(F.count(F.lit(1)).alias("__n"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.rounding import round_half_even
 from featureworks.operators import metrics as MT
 from featureworks.operators.dedup import one_per_key
+from featureworks.session import materialize
 from featureworks.sources.tables import read_table
 
 BY_RUN = ["run_id"]
@@ -61,7 +62,7 @@ def model_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, weighted precision, recall and F1, ROC area and log loss per run."""
-    rows = scored_rows(spark, data_dir)
+    rows = materialize(scored_rows(spark, data_dir))  # five metrics read it
     runs = rows.groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     acc = MT.accuracy(rows, BY_RUN).select("run_id", "accuracy")
     w = MT.weighted_scores(MT.confusion_counts(rows, BY_RUN), BY_RUN).select(

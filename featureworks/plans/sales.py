@@ -34,8 +34,15 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_sales")
 
 
-def current_invoices(raw: DataFrame) -> DataFrame:
-    """One row per ``invoice_id``: the version with the greatest ``loaded_at``."""
+def current_invoices(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``invoice_id``: the version with the greatest ``loaded_at``.
+
+    With ``columns``, only those (plus the key and load time) are carried, so the scan
+    reads just them; rows tied on (invoice_id, loaded_at) are whole copies, so the kept
+    values are the same either way.
+    """
+    if columns is not None:
+        raw = raw.select(*dict.fromkeys(["invoice_id", "loaded_at", *columns]))
     return latest_per_key(raw, ["invoice_id"], "loaded_at")
 
 
@@ -44,8 +51,9 @@ def with_sale_day(df: DataFrame) -> DataFrame:
     return df.withColumn("sale_day", D.parse_sale_date("sale_date"))
 
 
-def _valid_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_sale_day(current_invoices(raw_sales(spark, data_dir))).where(F.col("sale_day").isNotNull())
+def _valid_current(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    cur = current_invoices(raw_sales(spark, data_dir), ["sale_date", *columns])
+    return with_sale_day(cur).where(F.col("sale_day").isNotNull())
 
 
 def _market_term() -> F.Column:
@@ -68,7 +76,7 @@ def _money(col: F.Column) -> F.Column:
 def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, tax, revenue, cost and profit of every current invoice, with the report's
     formulas, computed unrounded in dependency order and rounded to cents at the end."""
-    cur = current_invoices(raw_sales(spark, data_dir))
+    cur = current_invoices(raw_sales(spark, data_dir), ["unit_price", "quantity", "gross_margin_pct"])
     m = cur.select(
         "invoice_id", "unit_price", "quantity", "gross_margin_pct",
     ).withColumn("price_incl_tax", M.price_incl_tax("unit_price"))
@@ -109,7 +117,7 @@ def _running(df: DataFrame, partition_by: list[str]) -> DataFrame:
 def running_totals_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative quantity, sales and profit over all current invoices in date order
     (invalid dates last, ties by invoice id), computed bucket-parallel."""
-    cur = with_sale_day(current_invoices(raw_sales(spark, data_dir)))
+    cur = with_sale_day(current_invoices(raw_sales(spark, data_dir), ["sale_date", *["unit_price", "quantity", "gross_margin_pct"]]))
     return _running(cur.select("invoice_id", "sale_day", "quantity", "unit_price", "gross_margin_pct"), [])
 
 
@@ -117,7 +125,7 @@ def running_totals_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative quantity, sales and profit within each branch in date order; invoices with
     an invalid date are left out. A branch holding a large share of rows is cut into day
     and invoice-prefix buckets like any other."""
-    cur = _valid_current(spark, data_dir)
+    cur = _valid_current(spark, data_dir, ["branch", *["unit_price", "quantity", "gross_margin_pct"]])
     return _running(
         cur.select("branch", "invoice_id", "sale_day", "quantity", "unit_price", "gross_margin_pct"),
         ["branch"],
@@ -152,7 +160,7 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_branch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly invoices, quantity, sales, cost, profit and average rating per branch."""
-    cur = _valid_current(spark, data_dir)
+    cur = _valid_current(spark, data_dir, ["branch", "rating", *["unit_price", "quantity", "gross_margin_pct"]])
     price, qty, margin = F.col("unit_price"), F.col("quantity"), F.col("gross_margin_pct")
     agg = cur.groupBy(
         "branch",
@@ -179,7 +187,7 @@ def monthly_branch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly invoices, quantity, sales and profit per product line, by ISO week-year and
     ISO week (12/30/2019 is week 1 of 2020)."""
-    cur = _valid_current(spark, data_dir).where(F.col("product_line").isNotNull())
+    cur = _valid_current(spark, data_dir, ["product_line", *["unit_price", "quantity", "gross_margin_pct"]]).where(F.col("product_line").isNotNull())
     agg = cur.groupBy(
         D.iso_week_year("sale_day").cast("int").alias("iso_year"),
         D.iso_week("sale_day").cast("int").alias("iso_week"),
@@ -195,7 +203,7 @@ def weekly_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices and share of invoices by payment method per branch and month."""
-    cur = _valid_current(spark, data_dir).where(F.col("payment").isNotNull())
+    cur = _valid_current(spark, data_dir, ["branch", "payment"]).where(F.col("payment").isNotNull())
     counts = cur.groupBy(
         "branch",
         F.year("sale_day").cast("int").alias("year"),
@@ -210,7 +218,7 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact rating count and approximate quartiles (values taken from the data, rank
     error far below 1%) of current invoices per branch."""
-    cur = current_invoices(raw_sales(spark, data_dir))
+    cur = current_invoices(raw_sales(spark, data_dir), ["branch", "rating"])
     q = F.percentile_approx("rating", [0.25, 0.5, 0.75], 10000)
     agg = cur.groupBy("branch").agg(F.count("rating").cast("long").alias("ratings"), q.alias("q"))
     return agg.select("branch", "ratings", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
@@ -219,7 +227,7 @@ def branch_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count and approximate quartiles of positive unit prices per product line."""
-    cur = current_invoices(raw_sales(spark, data_dir)).where(
+    cur = current_invoices(raw_sales(spark, data_dir), ["unit_price", "product_line"]).where(
         (F.col("unit_price") > 0) & F.col("product_line").isNotNull())
     q = F.percentile_approx("unit_price", [0.25, 0.5, 0.75], 10000)
     agg = cur.groupBy("product_line").agg(F.count(F.lit(1)).cast("long").alias("prices"), q.alias("q"))
@@ -256,7 +264,8 @@ TOP_LINES = 3  # product lines reported per city
 
 def top_product_lines_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most profitable product lines of each city (ties by name)."""
-    cur = current_invoices(raw_sales(spark, data_dir)).withColumn("city_n", normalized_city())
+    cur = current_invoices(raw_sales(spark, data_dir), ["city", "product_line", *["unit_price", "quantity", "gross_margin_pct"]]).withColumn(
+        "city_n", normalized_city())
     cur = cur.where((F.col("city_n") != F.lit("")) & F.col("product_line").isNotNull())
     lines = (cur.groupBy(F.col("city_n").alias("city"), "product_line")
              .agg(F.sum(exact(_profit_term())).alias("profit_exact"))
@@ -269,7 +278,7 @@ def top_product_lines_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch: current invoices, how many arrived more than a week after the sale, the
     late share and the longest delay in days."""
-    cur = _valid_current(spark, data_dir)
+    cur = _valid_current(spark, data_dir, ["branch", "sale_time"])
     instant = D.sale_instant("sale_day", "sale_time")
     delay_us = F.unix_micros("loaded_at") - F.unix_micros(instant)
     limit_us = LATE_AFTER_DAYS * 86_400 * 1_000_000
@@ -305,7 +314,8 @@ def rounded_daily_totals(totals: DataFrame) -> DataFrame:
 
 def daily_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch form of the streaming daily totals, over the whole table at once."""
-    return rounded_daily_totals(daily_totals_exact(current_invoices(raw_sales(spark, data_dir))))
+    cur = current_invoices(raw_sales(spark, data_dir), ["branch", "sale_date", *["unit_price", "quantity", "gross_margin_pct"]])
+    return rounded_daily_totals(daily_totals_exact(cur))
 
 
 # ---------------------------------------------------------------------------------------

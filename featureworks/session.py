@@ -48,3 +48,11 @@ def stream_checkpoint(spark: SparkSession, job: str) -> str:
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written
+    copy. Used where several branches of one plan read the same expensive input, so it
+    is computed once, and its lineage is cut so a lost executor does not recompute it."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
