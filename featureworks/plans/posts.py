@@ -24,9 +24,11 @@ from featureworks.functions.rounding import round_half_even
 from featureworks.operators import metrics as MT
 from featureworks.operators.lexicon import Lexicon, clean_tokens
 from featureworks.operators.sampling import exact_holdout, ranked_by_key, shuffled_passes
+from featureworks.operators.table import fill_missing
 from featureworks.operators.wordpiece import WordPieceEncoder
 from featureworks.session import run_folder
 from featureworks.sources.tables import read_table, write_table
+from featureworks.sources.vocabulary import save_vocabulary
 
 HOLDOUT_SEED = 52
 TEST_SHARE = 0.2
@@ -196,7 +198,7 @@ def post_wordpiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = read_table(spark, data_dir, "wordpiece_vocab")
     encoder = WordPieceEncoder(spark, vocab)
     out = run_folder(spark, "post_wordpiece_encoding")
-    write_table(vocab, os.path.join(out, "vocabulary"))
+    save_vocabulary(vocab, os.path.join(out, "vocabulary"))
     encoded = encode_posts(cleaned(posts(spark, data_dir), lexicon(spark, data_dir)), encoder)
     write_table(encoded, os.path.join(out, "encoded"))
     return spark.read.parquet(os.path.join(out, "encoded"))
@@ -261,8 +263,7 @@ def disaster_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = run_folder(spark, "disaster_text_classifier")
     lex = lexicon(spark, data_dir)
-    all_posts = posts(spark, data_dir).withColumn("keyword", F.coalesce("keyword", F.lit(""))).withColumn(
-        "location", F.coalesce("location", F.lit("")))
+    all_posts = fill_missing(posts(spark, data_dir), "", ["keyword", "location"])
     write_table(text_features(all_posts, lex), os.path.join(out, "features"))
     encoder = WordPieceEncoder(spark, read_table(spark, data_dir, "wordpiece_vocab"))
     write_table(encode_posts(cleaned(all_posts, lex), encoder), os.path.join(out, "encoded"))

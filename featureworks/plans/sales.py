@@ -22,6 +22,7 @@ from featureworks.functions import sales as M
 from featureworks.functions.rounding import exact, round_decimal_half_even, round_half_even
 from featureworks.operators.dedup import latest_per_key
 from featureworks.operators.running import running_totals
+from featureworks.operators.table import drop_columns, replace_values, with_constant
 from featureworks.session import run_folder
 from featureworks.sources.schemas import MARKET_SALES
 from featureworks.sources.tables import csv_sink_monthly, read_table, write_table
@@ -450,6 +451,10 @@ def latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # The 25-column sales report
 # ---------------------------------------------------------------------------------------
 
+# Source totals the report recomputes instead of trusting, and the capital's old spelling.
+SOURCE_TOTALS = ["tax_5pct", "total", "cogs", "gross_income"]
+CAPITAL_SPELLING = {"Naypyitaw": "Naypyidaw"}
+
 REPORT_COLUMNS = [
     ("city", "City"), ("customer_type", "Customer type"), ("gender", "Gender"),
     ("product_line", "Product line"), ("unit_price", "Unit price"), ("tax_pct", "Tax percentage"),
@@ -466,7 +471,7 @@ def report_frame(current: DataFrame) -> DataFrame:
     """The 25-column report over current invoices: measures, running totals, calendar
     fields and the recoded capital spelling, in date order with invoice id as tie-break.
     Display names (with dots and spaces) are applied in the last projection only."""
-    df = with_sale_day(current).withColumn("tax_pct", F.lit(M.TAX_PCT))
+    df = with_constant(with_sale_day(drop_columns(current, SOURCE_TOTALS)), "tax_pct", M.TAX_PCT)
     df = df.withColumn("price_incl_tax", M.price_incl_tax("unit_price", M.TAX_PCT))
     df = df.withColumn("customer_total", M.customer_total("price_incl_tax", "quantity"))
     df = df.withColumn("market_total", M.market_total("unit_price", "quantity"))
@@ -474,7 +479,7 @@ def report_frame(current: DataFrame) -> DataFrame:
     df = df.withColumn("cogs", M.cost_of_goods("unit_price", "unit_profit", "quantity"))
     df = df.withColumn("profit", M.profit("market_total", "cogs"))
     df = df.withColumn("tax_total", M.tax_total("customer_total", M.TAX_PCT))
-    df = df.withColumn("city", F.when(F.col("city") == F.lit("Naypyitaw"), F.lit("Naypyidaw")).otherwise(F.col("city")))
+    df = replace_values(df, "city", CAPITAL_SPELLING)
     df = running_totals(
         df, order_date="sale_day", tiebreak="invoice_id",
         terms={"cum_quantity": F.col("quantity"), "cum_sales": F.col("market_total"), "cum_profit": F.col("profit")},
