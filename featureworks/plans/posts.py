@@ -1,6 +1,6 @@
 """Short-post text jobs over ``post_train`` (labelled) and ``post_test`` (unlabelled).
 
-Cleaning follows the source: ASCII punctuation is deleted, text is lower-cased, split on
+Cleaning: ASCII punctuation is deleted, text is lower-cased, split on
 white space, stop words are dropped (after punctuation, so ``don't`` survives as
 ``dont`` unless listed), listed verb forms become their lemma, and tokens are joined with
 single spaces. Statistics are measured on cleaned text, except hashtags, mentions and
