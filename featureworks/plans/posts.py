@@ -335,3 +335,43 @@ def post_batch_inference(spark: SparkSession, data_dir: str, model: tuple | None
     p = score_batches(subword_bayes_predictor(shared), [F.col("input_ids"), F.col("attention_mask")], [MAX_LEN, MAX_LEN])
     return test.select("id", p.alias("p_target")).withColumn(
         "prediction", F.when(F.col("p_target") > 0.5, 1).otherwise(0))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ---------------------------------------------------------------------------------------
+
+def _hash_sql(seed_and_keys: str) -> str:
+    return f"('0x' || substr(md5({seed_and_keys}), 1, 8))::BIGINT"
+
+
+_HOLDOUT_SQL = f"""r AS (SELECT id, row_number() OVER (ORDER BY {_hash_sql(f"'{HOLDOUT_SEED}:' || id::VARCHAR")}, id) AS rk,
+             count(*) OVER () AS n FROM post_train),
+h AS (SELECT id, CASE WHEN rk <= ceil(n * {TEST_SHARE}) THEN 'test' ELSE 'train' END AS side FROM r)"""
+
+POST_HOLDOUT_SPLIT_SQL = f"WITH {_HOLDOUT_SQL}\nSELECT id, side FROM h"
+
+POST_TRAINING_BATCHES_SQL = f"""
+WITH {_HOLDOUT_SQL},
+t AS (SELECT id FROM h WHERE side = 'train'),
+n AS (SELECT count(*) AS t FROM t),
+p AS (SELECT range AS pass FROM range(0, (SELECT ceil({EPOCHS * STEPS * BATCH} / t)::BIGINT FROM n))),
+e AS (SELECT t.id, p.pass FROM t CROSS JOIN p),
+ranked AS (SELECT id, pass, row_number() OVER (PARTITION BY pass ORDER BY
+        {_hash_sql(f"'{BATCH_SEED}:' || pass::VARCHAR || ':' || id::VARCHAR")}, id) AS rk FROM e),
+pos AS (SELECT id, pass * (SELECT t FROM n) + rk - 1 AS position FROM ranked),
+tr AS (SELECT 'train' AS side, (position // {STEPS * BATCH} + 1)::INTEGER AS epoch,
+              ((position % {STEPS * BATCH}) // {BATCH} + 1)::INTEGER AS step,
+              (position % {BATCH} + 1)::INTEGER AS slot, id FROM pos WHERE position < {EPOCHS * STEPS * BATCH}),
+v AS (SELECT id, row_number() OVER (ORDER BY id) AS rk FROM h WHERE side = 'test')
+SELECT * FROM tr
+UNION ALL
+SELECT 'valid', 0, ((rk - 1) // {BATCH} + 1)::INTEGER, ((rk - 1) % {BATCH} + 1)::INTEGER, id FROM v
+"""
+
+POST_KEYWORD_TARGET_RATE_SQL = """
+SELECT coalesce(replace(keyword, '%20', ' '), '') AS keyword, count(*)::BIGINT AS posts,
+       count(*) FILTER (WHERE target = 1)::BIGINT AS positives,
+       round_even(count(*) FILTER (WHERE target = 1) / count(*) * 10000, 0) / 10000 AS rate
+FROM post_train GROUP BY 1
+"""

@@ -96,17 +96,12 @@ def test_joined_lexicon_path_equals_inline(spark, sf001):
     assert sorted(inline.collect()) == sorted(joined.collect())
 
 
-KEYWORD_RATE_SQL = """
-SELECT coalesce(replace(keyword, '%20', ' '), '') AS keyword, count(*)::BIGINT AS posts,
-       count(*) FILTER (WHERE target = 1)::BIGINT AS positives,
-       round_even(count(*) FILTER (WHERE target = 1) / count(*) * 10000, 0) / 10000 AS rate
-FROM post_train GROUP BY 1
-"""
+
 
 
 def test_keyword_rate(spark, sf001):
     got = posts.post_keyword_target_rate(spark, sf001).toPandas()
-    assert rows_of(got) == rows_of(duckdb_frame(sf001, KEYWORD_RATE_SQL))
+    assert rows_of(got) == rows_of(duckdb_frame(sf001, posts.POST_KEYWORD_TARGET_RATE_SQL))
 
 
 def test_holdout_exact_size_and_stable(spark, sf001):
