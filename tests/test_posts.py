@@ -241,3 +241,73 @@ def test_batch_inference_matches_direct_scores(spark, tiny):
     model = (np.log(np.array([0.5, 0.5])), np.log(np.full((2, 552), 1 / 552)))
     flat = posts.post_batch_inference(spark, tiny, model=model).collect()
     assert all(abs(r.p_target - 0.5) < 1e-12 for r in flat)
+
+
+def _lexicons(spark, data_dir):
+    stops = {r.word for r in spark.read.parquet(f"{data_dir}/stop_words.parquet").collect()}
+    lemmas = {r.form: r.lemma for r in spark.read.parquet(f"{data_dir}/verb_lexicon.parquet").collect()}
+    return stops, lemmas
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_word_hashtag_duplicate_and_vocabulary_jobs(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    stops, lemmas = _lexicons(spark, data_dir)
+    train = spark.read.parquet(f"{data_dir}/post_train.parquet").collect()
+    test = spark.read.parquet(f"{data_dir}/post_test.parquet").collect()
+
+    freq = {}
+    for r in train:
+        toks = reference_clean(r.text, stops, lemmas)
+        for t in toks:
+            occ, ids = freq.setdefault((r.target, t), [0, set()])
+            freq[(r.target, t)][0] = occ + 1
+            ids.add(r.id)
+    got = {(r.target, r.token): (r.occurrences, r.posts) for r in posts.post_word_frequencies(spark, data_dir).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in freq.items()}
+
+    tags = {}
+    for side, rows in (("train", train), ("test", test)):
+        for r in rows:
+            found = [java_lower(m) for m in regex.findall(r"(?<!\w)[#＃](\w+)", r.text or "")]
+            for t in found:
+                d = tags.setdefault(t, {"occ": 0, "posts": set(), "lab": set(), "pos": set()})
+                d["occ"] += 1
+                d["posts"].add((side, r.id))
+                if side == "train":
+                    d["lab"].add(r.id)
+                    if r.target == 1:
+                        d["pos"].add(r.id)
+    got = {r.tag: (r.occurrences, r.posts, r.labelled, r.positive) for r in posts.post_hashtag_counts(spark, data_dir).collect()}
+    assert got == {t: (d["occ"], len(d["posts"]), len(d["lab"]), len(d["pos"])) for t, d in tags.items()}
+
+    groups = {}
+    for r in train:
+        text = " ".join(reference_clean(r.text, stops, lemmas))
+        if text:
+            groups.setdefault(text, []).append(r)
+    want = {t: (len(g), sum(x.target == 1 for x in g), len({x.target for x in g}) > 1, min(x.id for x in g))
+            for t, g in groups.items() if len(g) >= 2}
+    got = {r.text: (r.posts, r.positives, r.conflicting, r.min_id) for r in posts.post_duplicate_texts(spark, data_dir).collect()}
+    assert got == want
+
+    vocab = {r.source: r for r in posts.post_vocabulary_size_approx(spark, data_dir).collect()}
+    for source, rows in (("post_train", train), ("post_test", test)):
+        toks = [t for r in rows for t in reference_clean(r.text, stops, lemmas)]
+        assert vocab[source].tokens == len(toks)
+        exact = len(set(toks))
+        assert abs(vocab[source].distinct_tokens - exact) <= 0.05 * exact
+
+
+def test_statistics_by_target(spark, odd):
+    feats = pd.DataFrame(reference_features(spark, odd),
+                         columns=["id", "side", "keyword", "text", "target", "chars", "words", "unique_words",
+                                  "word_length", "hashtag", "mention", "question", "url"])
+    got = {(r.side, r.target): r for r in posts.post_statistics_by_target(spark, odd).collect()}
+    for (side, target), g in feats.groupby(["side", feats.target.fillna(-1)]):
+        r = got[(side, None if target == -1 else int(target))]
+        assert r.posts == len(g)
+        for c in ["chars", "words", "unique_words", "word_length", "hashtag", "mention", "question", "url"]:
+            vals = g[c].dropna()
+            want = round(float(vals.mean()), 4) if len(vals) else None
+            assert (getattr(r, f"avg_{c}") is None and want is None) or abs(getattr(r, f"avg_{c}") - want) < 1e-9
