@@ -64,6 +64,7 @@ def test_text_features_match_python_reference(spark, request, folder):
 
 
 def test_hand_worked_cleaning_and_statistics(spark):
+    # Made-up post text and lexicons for the test.
     df = spark.createDataFrame([(1, "The fires are BURNING! Don't go #help")], "id long, text string")
     stops = spark.createDataFrame([("the",), ("are",)], "word string")
     verbs = spark.createDataFrame([("fires", "fire"), ("burning", "burn"), ("go", "go")], "form string, lemma string")
