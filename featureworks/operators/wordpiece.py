@@ -35,8 +35,9 @@ class WordPieceEncoder:
         self.sep = table["[SEP]"]
         self._vocab = spark.sparkContext.broadcast(table)
 
-    def ids(self, text: Column) -> Column:
-        """All subword ids of each text, without special tokens."""
+    def ids(self, text: Column, limit: int | None = None) -> Column:
+        """Subword ids of each text without special tokens (the first ``limit`` when
+        given, so long texts do not ship ids that would be cut anyway)."""
         vocab = self._vocab
 
         @F.pandas_udf("array<int>")
@@ -44,7 +45,7 @@ class WordPieceEncoder:
             tokenizer = _tokenizer(vocab.value)
             for texts in batches:
                 encoded = tokenizer.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
-                yield pd.Series([e.ids for e in encoded])
+                yield pd.Series([e.ids[:limit] if limit is not None else e.ids for e in encoded])
 
         return encode(text)
 

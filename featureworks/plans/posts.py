@@ -189,7 +189,8 @@ def post_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_posts(df: DataFrame, encoder: WordPieceEncoder, text_col: str = "clean_text") -> DataFrame:
-    ids, mask, types = encoder.model_inputs(encoder.ids(F.col(text_col)))
+    from featureworks.operators.wordpiece import MAX_LEN
+    ids, mask, types = encoder.model_inputs(encoder.ids(F.col(text_col), limit=MAX_LEN - 2))
     return df.select("id", "side", ids.alias("input_ids"), mask.alias("attention_mask"), types.alias("token_type_ids"))
 
 
