@@ -142,3 +142,17 @@ def test_report_and_csv_round_trip(spark, tiny, tmp_path):
     back = csv_scan(spark, path, schema=report.schema)
     assert back.count() == report.count()
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, report.collect()), key=repr)
+
+
+def test_report_is_in_date_order_with_running_quantity(spark, tiny):
+    rows = sales.report_frame(sales.current_invoices(sales.raw_sales(spark, tiny))).collect()
+    dates = [r["Date"] for r in rows]
+    known = [d for d in dates if d is not None]
+    assert known == sorted(known) and all(d is None for d in dates[len(known):])
+    total = 0
+    for r in rows:
+        if r["Quantity"] is not None:
+            total += r["Quantity"]
+            assert r["Cum. Quantity"] == total
+        else:
+            assert r["Cum. Quantity"] is None
