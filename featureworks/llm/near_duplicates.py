@@ -67,12 +67,13 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 ], ["doc_id", "text_key", "n_shingles", "set_id", "regions"])
                 at += len(sets)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text").mapInArrow(
         sign, "doc_id long, text_key binary, n_shingles long, set_id binary, regions array<long>")
 
 
-def _text_key() -> Column:
-    return F.unhex(F.md5("text"))
+def text_key(text: Column) -> Column:
+    """128-bit hash of a text."""
+    return F.unhex(F.md5(text))
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -153,8 +154,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """Components of documents whose shingle sets have a similarity of ``percent`` or more.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read. Columns: ``doc_id``,
-    ``n_shingles``, ``component_id`` (smallest id reachable) and ``kept`` (whether it is the
-    row's own). A text with fewer than ``width`` words is one shingle. Null, empty and blank
+    ``n_shingles``, ``component_id`` (smallest id reachable), ``kept`` (whether it is the row's
+    own) and ``text_key`` (128-bit hash of the text). A text with fewer than ``width`` words is one shingle. Null, empty and blank
     texts are linked with nothing. Repeated rows are equal texts. Rows without an id link
     nothing and are kept. An empty table gives no rows.
     """
@@ -166,7 +167,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     crowded = members.groupBy("tree", "region").agg(F.count("*").alias("n")).where("n > 1")
     candidates = written(members.join(crowded.drop("n"), ["tree", "region"]), "candidates")
     keys = written(candidates.select("node", "text_key").distinct(), "candidate-keys")
-    texts = docs.select(_text_key().alias("text_key"), "text").join(keys, "text_key")
+    texts = docs.select(text_key(F.col("text")).alias("text_key"), "text").join(keys, "text_key")
     texts = written(texts.groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
 
     found = None
@@ -187,8 +188,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = grouped.join(smallest, "component").select(F.col("node").alias("set_id"), "component_id")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return (signed.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")
-            .select("doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept")))
+    return (signed.select("doc_id", "n_shingles", "set_id", "text_key").join(labels, "set_id", "left")
+            .select("doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept"),
+                    "text_key"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.llm.folds import in_fold
 from featureworks.llm.storage import table, written
 
 #: Digits and signs written for letters, and the letters.
@@ -131,11 +132,6 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, seed: int = 0) -> ToxicityM
     return ToxicityModel(stems, trees, isotonic, base_rate)
 
 
-def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of the id's text leaves ``fold``; a null id counts as empty text."""
-    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds == fold
-
-
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled documents outside the held-out third; labels that repeat count once."""
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
