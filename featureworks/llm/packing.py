@@ -96,7 +96,7 @@ def plan_cuts(ends: np.ndarray, penalties: np.ndarray, length: int, last: bool)
         penalties = np.concatenate([penalties, np.full(len(extra), OTHER_CUT)])[order]
     places = np.concatenate([[0], ends])
     exact: dict[int, list[int]] = {}
-    for size in UNPADDED:
+    for size in [size for size in UNPADDED if size <= length]:
         start = np.searchsorted(places, places - size)
         for i in np.flatnonzero(places[start] == places - size).tolist():
             exact.setdefault(i, []).append(int(start[i]))
