@@ -102,8 +102,10 @@ def positive_score(probs: str = "probability") -> Column:
 
 
 def score_counts(df: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
-    """Positive and negative rows per group and distinct score (map-side combined)."""
-    rows = df.where(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isin(0, 1))
+    """Positive and negative rows per group and distinct score (map-side combined).
+
+    Rows with another label count as neither, so a group without labels 0 and 1 keeps its rows."""
+    rows = df.where(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isNotNull())
     return rows.groupBy(*by, score).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("long").alias("neg"),

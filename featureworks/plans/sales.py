@@ -23,7 +23,7 @@ from featureworks.functions.rounding import exact, round_decimal_half_even, roun
 from featureworks.operators.dedup import latest_per_key
 from featureworks.operators.running import running_totals
 from featureworks.operators.table import drop_columns, replace_values, with_constant
-from featureworks.session import run_folder
+from featureworks.session import job_folder, run_folder
 from featureworks.sources.schemas import MARKET_SALES
 from featureworks.sources.tables import csv_sink_monthly, read_table, write_table
 
@@ -382,7 +382,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = long.withColumn("__total", total).where(F.col("check") != F.lit("__rows"))
     failing = F.coalesce(F.col("failing"), F.lit(0)).cast("long")
     return out.select("check", failing.alias("failing"),
-                      round_half_even(failing / F.col("__total"), 6).alias("share"))
+                      round_half_even(F.try_divide(failing, F.col("__total")), 6).alias("share"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -430,20 +430,14 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw till lines into a persistent current-invoices table, out of order and
-    with one batch merged twice, and return the table. The merge keeps the version loaded
-    last per invoice, so the result equals one merge of all rows."""
+    """Merge the raw till lines into the persistent current-invoices table of this source and
+    return the table. It keeps the version loaded last per invoice, so merging lines again,
+    or in another order, changes nothing."""
     from featureworks.sources.upsert import LatestVersionTable
 
-    raw = raw_sales(spark, data_dir)
-    table = LatestVersionTable(spark, run_folder(spark, "sales_current_invoices"),
+    table = LatestVersionTable(spark, job_folder(spark, "sales_current_invoices", data_dir),
                                key=["invoice_id"], version_col="loaded_at", schema=MARKET_SALES)
-    cutoff = raw.agg(F.percentile_approx("loaded_at", 0.5).alias("m")).collect()[0]["m"]
-    later = raw.where(F.col("loaded_at") > F.lit(cutoff)) if cutoff is not None else raw
-    earlier = raw.where(F.col("loaded_at") <= F.lit(cutoff)) if cutoff is not None else raw.limit(0)
-    table.merge(later)
-    table.merge(earlier)
-    table.merge(later)
+    table.merge(raw_sales(spark, data_dir))
     return table.read()
 
 

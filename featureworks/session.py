@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -41,9 +42,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(output_root(spark), job, uuid.uuid4().hex[:12])
 
 
-def stream_checkpoint(spark: SparkSession, job: str) -> str:
-    """A fresh streaming checkpoint location for one run of ``job``."""
-    return os.path.join(_strip_scheme(checkpoint_dir(spark)), "streams", job, uuid.uuid4().hex[:12])
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which ``job`` keeps its tables and progress for one ``source`` folder.
+
+    Every run finds the same folder, so a job resumes where its last run ended.
+    """
+    return os.path.join(output_root(spark), job, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
 
 
 def _strip_scheme(path: str) -> str:

@@ -32,12 +32,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str,
 
 def read_stream(spark: SparkSession, data_dir: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a stream: every new file named like the table in ``data_dir``
-    (``<table>.parquet`` or ``<table>*.parquet`` parts) is a new arrival."""
-    reader = spark.readStream.schema(schema_of(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """Read ``<data_dir>/<table>.parquet`` as a stream.
+
+    If the table is a folder, every new file in it is an arrival. If it is a single file, the
+    stream has that file only.
+    """
+    reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(data_dir, table))
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.plans.posts import lexicon, text_features
-from featureworks.session import run_folder, stream_checkpoint
+from featureworks.session import job_folder
 from featureworks.sources.tables import read_stream
 
 
 def post_feature_stream(spark: SparkSession, source_dir: str, lexicon_dir: str,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = 1000) -> DataFrame:
     lex = lexicon(spark, lexicon_dir)
     if not lex.inline:
         raise ValueError("streaming features need lexicons small enough to embed")
@@ -30,7 +30,7 @@ def post_feature_stream(spark: SparkSession, source_dir: str, lexicon_dir: str,
 
 
 def run_post_features(spark: SparkSession, source_dir: str, lexicon_dir: str, table: str, checkpoint: str,
-                      max_files_per_trigger: int | None = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = 1000) -> DataFrame:
     stream = post_feature_stream(spark, source_dir, lexicon_dir, max_files_per_trigger)
     query = (stream.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())
@@ -39,6 +39,6 @@ def run_post_features(spark: SparkSession, source_dir: str, lexicon_dir: str, ta
 
 
 def post_stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_folder(spark, "post_stream_features")
-    return run_post_features(spark, data_dir, data_dir, os.path.join(root, "features"),
-                             stream_checkpoint(spark, "post_stream_features"))
+    """Process what has arrived since the last run and return the whole result."""
+    root = job_folder(spark, "post_stream_features", data_dir)
+    return run_post_features(spark, data_dir, data_dir, os.path.join(root, "features"), os.path.join(root, "progress"))

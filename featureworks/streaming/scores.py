@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.rounding import round_half_even
-from featureworks.session import run_folder, stream_checkpoint
+from featureworks.session import job_folder
 from featureworks.sources.tables import read_stream
 
 
@@ -27,7 +27,7 @@ def counts_per_run(rows: DataFrame) -> DataFrame:
 
 
 def run_stream_accuracy(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = 1000) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(root, f"batch={batch_id:08d}"))
 
@@ -50,5 +50,6 @@ def latest_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_scores_stream_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_stream_accuracy(spark, data_dir, run_folder(spark, "model_scores_stream_accuracy"),
-                               stream_checkpoint(spark, "model_scores_stream_accuracy"))
+    """Process what has arrived since the last run and return the whole result."""
+    root = job_folder(spark, "model_scores_stream_accuracy", data_dir)
+    return run_stream_accuracy(spark, data_dir, os.path.join(root, "counts"), os.path.join(root, "progress"))

@@ -1,28 +1,30 @@
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from featureworks.plans import models, posts, sales
-from featureworks.streaming.posts import run_post_features
-from featureworks.streaming.sales_daily import run_daily_totals
-from featureworks.streaming.scores import run_stream_accuracy
+from featureworks.sources.upsert import LatestVersionTable
+from featureworks.streaming.posts import post_stream_features, run_post_features
+from featureworks.streaming.sales_daily import run_daily_totals, sales_stream_daily_totals
+from featureworks.streaming.scores import model_scores_stream_accuracy, run_stream_accuracy
 from tests.oracle import rows_of
 
 
 def _split_files(src: str, table: str, dest: str, parts: int, order: str | None = None, start: int = 0,
                  repeat_first: bool = False) -> None:
+    os.makedirs(os.path.join(dest, f"{table}.parquet"), exist_ok=True)
     t = pq.read_table(src)
     if order:
         t = t.sort_by(order)
     n = t.num_rows
     bounds = [n * i // parts for i in range(parts + 1)]
     for i in range(parts):
-        pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(dest, f"{table}_{start + i:03d}.parquet"))
+        pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(dest, f"{table}.parquet", f"part-{start + i:03d}.parquet"))
     if repeat_first:
-        pq.write_table(t.slice(0, bounds[1]), os.path.join(dest, f"{table}_{start + parts:03d}.parquet"))
+        pq.write_table(t.slice(0, bounds[1]), os.path.join(dest, f"{table}.parquet", f"part-{start + parts:03d}.parquet"))
 
 
 def _lexicons(src_dir, dest):
@@ -33,17 +35,17 @@ def _lexicons(src_dir, dest):
 def test_daily_totals_stream_with_restart_equals_batch(spark, odd):
     work = tempfile.mkdtemp(prefix="stream-sales-")
     src = os.path.join(work, "in")
-    os.makedirs(src)
+    os.makedirs(os.path.join(src, "market_sales.parquet"))
     # Files in arrival order, so corrections and late lines come in later batches.
     t = pq.read_table(f"{odd}/market_sales.parquet").sort_by("loaded_at")
     n = t.num_rows
-    pq.write_table(t.slice(0, n // 3), os.path.join(src, "market_sales_000.parquet"))
-    pq.write_table(t.slice(n // 3, n // 3), os.path.join(src, "market_sales_001.parquet"))
+    pq.write_table(t.slice(0, n // 3), os.path.join(src, "market_sales.parquet", "part-000.parquet"))
+    pq.write_table(t.slice(n // 3, n // 3), os.path.join(src, "market_sales.parquet", "part-001.parquet"))
     ckpt, root = os.path.join(work, "ckpt"), os.path.join(work, "tables")
     run_daily_totals(spark, src, root, ckpt)
     # Restart with the rest of the table plus one file delivered again.
-    pq.write_table(t.slice(2 * (n // 3), n - 2 * (n // 3)), os.path.join(src, "market_sales_002.parquet"))
-    pq.write_table(t.slice(0, n // 3), os.path.join(src, "market_sales_003.parquet"))
+    pq.write_table(t.slice(2 * (n // 3), n - 2 * (n // 3)), os.path.join(src, "market_sales.parquet", "part-002.parquet"))
+    pq.write_table(t.slice(0, n // 3), os.path.join(src, "market_sales.parquet", "part-003.parquet"))
     got = run_daily_totals(spark, src, root, ckpt)
     want = sales.daily_branch_totals(spark, odd)
     assert rows_of(got.toPandas()) == rows_of(want.toPandas())
@@ -81,3 +83,25 @@ def test_post_feature_stream_equals_batch(spark, odd):
     want = posts.post_text_features(spark, odd)
     assert got.count() == want.count()
     assert rows_of(got.select(*want.columns).toPandas()) == rows_of(want.toPandas())
+
+
+@pytest.mark.parametrize("job, batch", [
+    (sales_stream_daily_totals, sales.daily_branch_totals), (model_scores_stream_accuracy, models.model_accuracy),
+    (post_stream_features, posts.post_text_features)])
+def test_jobs_resume_on_single_files_and_on_folders(spark, tiny, tmp_path, job, batch):
+    want = batch(spark, tiny)
+    for table in ("market_sales", "model_scores", "post_train", "post_test"):
+        _split_files(f"{tiny}/{table}.parquet", table, str(tmp_path), 2)
+    _lexicons(tiny, str(tmp_path))
+    for source in (tiny, str(tmp_path)):
+        for _ in range(2):  # the second run resumes and counts nothing twice
+            assert rows_of(job(spark, source).select(*want.columns).toPandas()) == rows_of(want.toPandas())
+
+
+def test_merges_out_of_order_and_repeated_equal_one_merge(spark, odd, tmp_path):
+    raw = sales.raw_sales(spark, odd)
+    middle = F.lit(raw.agg(F.percentile_approx("loaded_at", 0.5)).first()[0])
+    table = LatestVersionTable(spark, str(tmp_path), ["invoice_id"], "loaded_at", raw.schema)
+    for part in (raw.where(F.col("loaded_at") > middle), raw.where(F.col("loaded_at") <= middle), raw.where(F.col("loaded_at") > middle)):
+        table.merge(part)
+    assert rows_of(table.read().toPandas()) == rows_of(sales.latest_upsert(spark, odd).toPandas())
