@@ -25,7 +25,7 @@ from featureworks.operators.running import running_totals
 from featureworks.operators.table import drop_columns, replace_values, with_constant
 from featureworks.session import job_folder, run_folder
 from featureworks.sources.schemas import MARKET_SALES
-from featureworks.sources.tables import csv_sink_monthly, read_table, write_table
+from featureworks.sources.tables import csv_scan, csv_sink_monthly, read_table, write_table
 
 RAW_COLUMNS = [f.name for f in MARKET_SALES.fields]
 LATE_AFTER_DAYS = 7  # an invoice is late when it arrives more than a week after the sale
@@ -319,6 +319,33 @@ def daily_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded_daily_totals(daily_totals_exact(cur))
 
 
+def customer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices, sales and profit by customer type and gender, per branch and month. Unknown
+    types and genders form groups of their own, so the invoices of a month add up."""
+    cur = _valid_current(spark, data_dir, ["branch", "customer_type", "gender", "unit_price", "quantity", "gross_margin_pct"])
+    return cur.groupBy(
+        "branch", F.year("sale_day").alias("year"), F.month("sale_day").alias("month"), "customer_type", "gender",
+    ).agg(F.count(F.lit(1)).alias("invoices"), _money(_market_term()).alias("sales"), _money(_profit_term()).alias("profit"))
+
+
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices and sales per branch by hour of the day, for staffing. Times that are not
+    exactly HH:mm count under a null hour."""
+    cur = current_invoices(raw_sales(spark, data_dir), ["branch", "sale_time", "unit_price", "quantity"])
+    valid = F.col("sale_time").rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z")
+    hour = F.when(valid, F.substring("sale_time", 1, 2).cast("int"))
+    return cur.groupBy("branch", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("invoices"), _money(_market_term()).alias("sales"))
+
+
+def sales_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Till lines from delivered CSV files with a header: declared types, without the source's
+    own totals, and with the tax rate. Quoted fields may hold commas, quotes and line breaks."""
+    lines = drop_columns(csv_scan(spark, path, MARKET_SALES, multiline=True), SOURCE_TOTALS)
+    before = lines.columns.index("unit_price") + 1
+    return with_constant(lines, "tax_percentage", 5).select(*lines.columns[:before], "tax_percentage", *lines.columns[before:])
+
+
 # ---------------------------------------------------------------------------------------
 # Delivery audits
 # ---------------------------------------------------------------------------------------
@@ -704,3 +731,10 @@ SELECT branch, d AS sale_date, count(*)::BIGINT AS invoices, sum(quantity)::BIGI
        round_even(sum((unit_price * gross_margin_pct / 100 * quantity)::DECIMAL(38,18)), 2)::DOUBLE AS profit
 FROM v WHERE d IS NOT NULL GROUP BY ALL
 """
+
+HOURLY_PROFILE_SQL = f"""
+WITH {_CURRENT_SQL.strip()}
+SELECT branch, CASE WHEN regexp_full_match(sale_time, '([01][0-9]|2[0-3]):[0-5][0-9]') THEN left(sale_time, 2)::INT END AS hour,
+       count(*) AS invoices, round_even(sum((unit_price * quantity)::DECIMAL(38,18)), 2)::DOUBLE AS sales
+FROM cur GROUP BY ALL
+"""

@@ -14,9 +14,8 @@ OUTPUT_DIR_KEY = "spark.featureworks.outputDir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). When
-    neither is set, a folder under the SQL warehouse directory is used and registered, so
-    that ``DataFrame.checkpoint()`` and streaming checkpoints land on shared storage.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). In local
+    mode a folder under the SQL warehouse directory stands in when neither is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,6 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf_dir = os.path.join(_strip_scheme(spark.conf.get("spark.sql.warehouse.dir")), "_checkpoints")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir

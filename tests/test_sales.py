@@ -23,6 +23,7 @@ CASES = [
     (sales.data_quality_report, sales.DATA_QUALITY_REPORT_SQL),
     (sales.raw_ingest, sales.RAW_INGEST_SQL),
     (sales.latest_upsert, sales.LATEST_UPSERT_SQL),
+    (sales.hourly_profile, sales.HOURLY_PROFILE_SQL),
 ]
 
 
@@ -156,3 +157,20 @@ def test_report_is_in_date_order_with_running_quantity(spark, tiny):
             assert r["Cum. Quantity"] == total
         else:
             assert r["Cum. Quantity"] is None
+
+
+def test_customer_mix_adds_up_to_monthly_summary(spark, odd):
+    mix = sales.customer_mix(spark, odd).groupBy("branch", "year", "month").agg(F.sum("invoices").alias("invoices"))
+    months = sales.monthly_branch_summary(spark, odd).select("branch", "year", "month", "invoices")
+    assert sorted(map(str, mix.collect())) == sorted(map(str, months.collect()))
+
+
+def test_csv_lines_keep_quotes_commas_breaks_and_blanks(spark, tmp_path):
+    # Made-up till lines with awkward text.
+    (tmp_path / "lines.csv").write_text(
+        ",".join(f.name for f in sales.MARKET_SALES.fields) + "\n"
+        '1,"a,""b""\\"," x ","two\nlines",,é,1.25,3,9,9,1/5/2020,09:59,Cash,9,5.5,9,7.5,2020-01-05T10:00:00.123456Z\n')
+    row = sales.sales_from_csv(spark, str(tmp_path)).first()
+    assert (row.branch, row.city, row.customer_type, row.gender) == ('a,"b"\\', " x ", "two\nlines", None)
+    assert (row.unit_price, row.tax_percentage, row.quantity, row.loaded_at.microsecond) == (1.25, 5, 3, 123456)
+    assert not set(sales.SOURCE_TOTALS) & set(row.asDict())
