@@ -53,15 +53,6 @@ def feed_forward_layers(layer_sizes: Sequence[int], flat_weights: np.ndarray) ->
     return layers
 
 
-def save_layers(path: str, layers: Sequence[tuple[np.ndarray, np.ndarray]]) -> None:
-    """Save per-layer weights as an ``.npz`` file for use outside Spark."""
-    arrays = {}
-    for i, (w, b) in enumerate(layers):
-        arrays[f"w{i}"], arrays[f"b{i}"] = w, b
-    with open(path, "wb") as fh:
-        np.savez(fh, **arrays)
-
-
 def classify_batches(make_predict_fn, inputs: Column, width: int, classes: int, batch_size: int = 256) -> Column:
     """A struct ``(prediction, probabilities)`` per row of a fixed-width numeric array."""
     udf = predict_batch_udf(

@@ -1,12 +1,10 @@
 """Running totals over an ordered table, computed in parallel.
 
 A plain ``sum().over(Window.orderBy(...))`` moves every row into one task. Here the order
-is cut into buckets that are monotone in it: the day of the order date, and for a day with
-many rows also a prefix of the tie-break text (a fixed-length prefix of a string sorts the
-same way as the string). Each bucket is summed on its own, an exclusive prefix over the
-small bucket table gives every bucket its starting offsets, and a window per bucket adds
-the offset to the local running sum. The bucket join and the window share one shuffle on
-the bucket key, so the large side is exchanged once.
+is cut into ranges that hold about equally many rows, whatever the dates and tie-break texts
+look like: Spark samples the rows to choose the edges. Each range is summed on its own, an exclusive prefix over the
+small table of ranges gives every range its starting offsets, and a window per range adds
+the offset to the local running sum. The join and the window share one shuffle on the range, so the large side is exchanged once.
 
 Terms are summed as exact decimals so that the result does not depend on the order in
 which partitions are combined.
@@ -14,7 +12,6 @@ which partitions are combined.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,8 +29,7 @@ def running_totals(
     tiebreak: str,
     terms: Mapping[str, Column],
     partition_by: Sequence[str] = (),
-    rows_per_bucket: int = 2_000_000,
-    max_prefix: int = 6,
+    buckets: int | None = None,
     integer_terms: Sequence[str] = (),
 ) -> DataFrame:
     """Inclusive running sums of ``terms`` in ``(order_date, tiebreak)`` order.
@@ -42,7 +38,8 @@ def running_totals(
     makes the order total within ``partition_by``. Each term sums into a column of the same
     name: an exact decimal, or a long for the names in ``integer_terms``. A null term gives
     null on its own row and adds nothing afterwards. ``position`` is the 1-based place
-    within the partition.
+    within the partition. The order is cut into ``buckets`` ranges, or as many as the session
+    has shuffle partitions.
     """
     parts = list(partition_by)
     day_key = F.coalesce(F.datediff(F.col(order_date), F.lit("1970-01-01").cast("date")),
@@ -50,25 +47,14 @@ def running_totals(
     base = df.withColumn("__day", day_key)
     for name, term in terms.items():
         base = base.withColumn(f"__t_{name}", term)
-    # The input feeds the day counts, the bucket totals and the windows: compute it once.
-    base = materialize(base)
-
-    # Rows per day decide how finely each day is cut: about ten-way per prefix character.
-    per_day = base.groupBy(*parts, "__day").agg(F.count(F.lit(1)).alias("__n"))
-    per_day = per_day.withColumn(
-        "__plen",
-        F.when(F.col("__n") <= rows_per_bucket, F.lit(0)).otherwise(
-            F.least(F.lit(max_prefix),
-                    F.ceil(F.log10(F.col("__n") / F.lit(float(rows_per_bucket)))).cast("int") + 1)),
-    ).drop("__n")
-    base = base.join(per_day, on=[*parts, "__day"], how="inner")
-    base = base.withColumn("__prefix", F.expr(f"substring({tiebreak}, 1, __plen)"))
-    bucket = [*parts, "__day", "__prefix"]
+    # The ranges feed the totals and the windows: compute them once.
+    base = materialize(order_ranges(base, [*parts, "__day", tiebreak], buckets))
+    bucket = [*parts, "__range"]
 
     # Totals per bucket, then the exclusive prefix over the (small) bucket table.
     sums = [F.sum(_as_sum(F.col(f"__t_{n}"), n in integer_terms)).alias(f"__s_{n}") for n in terms]
     totals = base.groupBy(*bucket).agg(F.count(F.lit(1)).alias("__s_rows"), *sums)
-    before = (Window.partitionBy(*parts).orderBy("__day", "__prefix")
+    before = (Window.partitionBy(*parts).orderBy("__range")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
         *bucket,
@@ -97,8 +83,7 @@ def _zero(integer: bool) -> Column:
     return F.lit(0).cast("long") if integer else F.lit(0).cast(EXACT)
 
 
-def prefix_length_for(rows: int, rows_per_bucket: int, max_prefix: int = 6) -> int:
-    """The prefix length ``running_totals`` uses for a day of ``rows`` rows."""
-    if rows <= rows_per_bucket:
-        return 0
-    return min(max_prefix, math.ceil(math.log10(rows / rows_per_bucket)) + 1)
+def order_ranges(df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """``df`` with the number of its range (``__range``) in the order of ``keys``."""
+    dealt = df.repartitionByRange(*([buckets] if buckets else []), *keys)
+    return dealt.withColumn("__range", F.spark_partition_id())

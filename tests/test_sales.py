@@ -77,13 +77,13 @@ def test_running_totals_null_term_and_order(spark):
 
 
 def test_running_totals_split_hot_day_matches_plain_window(spark):
-    """A day far above the bucket size is cut by invoice prefix; results equal one window."""
+    """A day far above the bucket size is cut into ranges; results equal one window."""
     from pyspark.sql import Window
 
     from featureworks.operators.running import running_totals
     rows = [(f"{i:05d}", dt.date(2020, 1, 1 + (i % 3 == 0)), i % 7) for i in range(3000)]
     df = spark.createDataFrame(rows, "k string, d date, q int")
-    got = running_totals(df, "d", "k", {"cq": F.col("q")}, rows_per_bucket=50, integer_terms=["cq"])
+    got = running_totals(df, "d", "k", {"cq": F.col("q")}, buckets=60, integer_terms=["cq"])
     w = Window.orderBy("d", "k").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("cq", F.sum("q").over(w)).withColumn("position", F.row_number().over(Window.orderBy("d", "k")))
     assert sorted(got.select("k", "position", "cq").collect()) == sorted(want.select("k", "position", "cq").collect())
@@ -174,3 +174,14 @@ def test_csv_lines_keep_quotes_commas_breaks_and_blanks(spark, tmp_path):
     assert (row.branch, row.city, row.customer_type, row.gender) == ('a,"b"\\', " x ", "two\nlines", None)
     assert (row.unit_price, row.tax_percentage, row.quantity, row.loaded_at.microsecond) == (1.25, 5, 3, 123456)
     assert not set(sales.SOURCE_TOTALS) & set(row.asDict())
+
+
+def test_a_crowded_day_is_cut_into_even_ranges(spark):
+    from featureworks.operators.running import order_ranges, running_totals
+
+    # Made-up invoice ids that all begin alike, on one day.
+    day = spark.range(20_000).select(F.lit(dt.date(2020, 1, 5)).alias("day"), F.format_string("008-%02d-%04d", F.col("id") % 100, F.floor(F.col("id") / 100)).alias("invoice"))
+    sizes = [r["count"] for r in order_ranges(day, ["day", "invoice"], 10).groupBy("__range").count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 2 * 20_000 / 10
+    totals = running_totals(day, "day", "invoice", {"n": F.lit(1)}, buckets=10, integer_terms=["n"])
+    assert totals.where("n != position").count() == 0 and totals.agg(F.max("n")).first()[0] == 20_000
