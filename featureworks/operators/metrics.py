@@ -2,8 +2,8 @@
 
 Every metric reduces rows to small per-group tables first (confusion counts, or counts per
 distinct score), so the shuffle carries partial aggregates instead of rows. Ordered sums
-over scores (for ROC area and curves) are cut into score bins that are monotone in the
-score; bins only spread the work, they never change the result.
+over scores (for ROC area and curves) are cut into ranges of about equally many scores;
+ranges only spread the work, they never change the result.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions.rounding import round_half_even
+from featureworks.operators.running import order_ranges
+from featureworks.session import materialize
 
-SCORE_BINS = 1024  # work-spreading bins for ordered sums over a score in [0, 1]
 CLIP = 1e-7  # probabilities are clipped to [CLIP, 1 - CLIP] before taking logs
 
 
@@ -102,42 +103,39 @@ def positive_score(probs: str = "probability") -> Column:
 
 
 def score_counts(df: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
-    """Positive and negative rows per group and distinct score (map-side combined).
+    """Positive, negative and all ``rows`` per group and distinct score (map-side combined).
 
     Rows with another label count as neither, so a group without labels 0 and 1 keeps its rows."""
     rows = df.where(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isNotNull())
     return rows.groupBy(*by, score).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("long").alias("neg"),
+        F.count(F.lit(1)).alias("rows"),
     )
 
 
-def _score_bin(score: str) -> Column:
-    clamped = F.least(F.greatest(F.col(score), F.lit(0.0)), F.lit(1.0))
-    return F.least(F.floor(clamped * F.lit(SCORE_BINS)), F.lit(SCORE_BINS - 1)).cast("int")
-
-
 def cumulative_by_score(counts: DataFrame, by: Sequence[str], score: str, measures: Sequence[str],
                         descending: bool = False) -> DataFrame:
     """For each group and distinct score, the sums of ``measures`` over strictly lower
-    scores (``before_<m>``), or strictly higher ones when ``descending``.
+    scores (``before_<m>``), or strictly higher ones when ``descending``, and over the whole
+    group (``all_<m>``).
 
-    Per-bin totals give each bin an offset (a window over at most ``SCORE_BINS`` rows per
-    group); a window inside each bin adds the local part. A group holding most rows is
-    spread over its bins instead of one task.
+    The scores are cut into ranges of about equal size, wherever they lie. Totals of the
+    ranges give each an offset, and a window inside each range adds the local part, so a
+    group holding most scores is spread over many tasks.
     """
-    binned = counts.withColumn("__bin", _score_bin(score))
-    totals = binned.groupBy(*by, "__bin").agg(*[F.sum(m).alias(f"__t_{m}") for m in measures])
-    bin_order = F.col("__bin").desc() if descending else F.col("__bin").asc()
-    earlier_bins = Window.partitionBy(*by).orderBy(bin_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "__bin", *[
-        F.coalesce(F.sum(f"__t_{m}").over(earlier_bins), F.lit(0)).alias(f"__o_{m}") for m in measures])
-    s_order = F.col(score).desc() if descending else F.col(score).asc()
-    earlier = Window.partitionBy(*by, "__bin").orderBy(s_order).rowsBetween(Window.unboundedPreceding, -1)
-    out = binned.join(offsets, [*by, "__bin"], "inner")
+    ranged = materialize(order_ranges(counts, [*by, score]))
+    totals = ranged.groupBy(*by, "__range").agg(*[F.sum(m).alias(m) for m in measures])
+    order = lambda c: F.col(c).desc() if descending else F.col(c).asc()
+    group = Window.partitionBy(*by)
+    earlier_ranges = group.orderBy(order("__range")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "__range", *[F.coalesce(F.sum(m).over(earlier_ranges), F.lit(0)).alias(f"__o_{m}") for m in measures],
+                            *[F.sum(m).over(group).alias(f"all_{m}") for m in measures])
+    earlier = Window.partitionBy(*by, "__range").orderBy(order(score)).rowsBetween(Window.unboundedPreceding, -1)
+    out = ranged.join(offsets, [*by, "__range"], "inner")
     for m in measures:
         out = out.withColumn(f"before_{m}", F.col(f"__o_{m}") + F.coalesce(F.sum(m).over(earlier), F.lit(0)))
-    return out.drop("__bin", *[f"__o_{m}" for m in measures])
+    return out.drop("__range", *[f"__o_{m}" for m in measures])
 
 
 def roc_auc(df: DataFrame, by: Sequence[str], score: str = "score", label: str = "label",
@@ -195,20 +193,32 @@ def roc_curve(df: DataFrame, by: Sequence[str], score: str = "score", label: str
     """One point per group and distinct score t: rows scoring exactly t, and the true and
     false positive rates of the rule ``score >= t``. Groups without both classes are left
     out."""
-    counts = score_counts(df, by, score, label)
+    counts = score_counts(df, by, score, label).where(F.col("pos") + F.col("neg") > 0)
     cum = cumulative_by_score(counts, by, score, ["pos", "neg"], descending=True)
-    group = Window.partitionBy(*by) if by else Window.partitionBy()
-    cum = (cum.withColumn("__P", F.sum("pos").over(group)).withColumn("__N", F.sum("neg").over(group))
-              .where((F.col("__P") > 0) & (F.col("__N") > 0)))
-    return cum.select(
+    return cum.where((F.col("all_pos") > 0) & (F.col("all_neg") > 0)).select(
         *by,
         F.col(score).alias("threshold"),
         (F.col("pos") + F.col("neg")).cast("long").alias("rows_at"),
-        ((F.col("before_pos") + F.col("pos")) / F.col("__P")).alias("tpr"),
-        ((F.col("before_neg") + F.col("neg")) / F.col("__N")).alias("fpr"),
+        ((F.col("before_pos") + F.col("pos")) / F.col("all_pos")).alias("tpr"),
+        ((F.col("before_neg") + F.col("neg")) / F.col("all_neg")).alias("fpr"),
     )
 
 
+def best_threshold(df: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
+    """The score t of each group whose rule ``score >= t`` has the greatest sum of sensitivity
+    and specificity; of tied scores the highest. Groups without both classes are left out."""
+    cum = cumulative_by_score(score_counts(df, by, score, label), by, score, ["pos", "neg", "rows"], descending=True)
+    found, wrong = F.col("before_pos") + F.col("pos"), F.col("before_neg") + F.col("neg")
+    # Sensitivity less the false positive rate, times both class sizes: exact integers.
+    gain = found.cast("decimal(19,0)") * F.col("all_neg") - wrong.cast("decimal(19,0)") * F.col("all_pos")
+    best = (cum.where((F.col("all_pos") > 0) & (F.col("all_neg") > 0)).groupBy(*by)
+            .agg(F.max(F.struct(gain.alias("gain"), F.col(score).alias("threshold"), found.alias("found"), wrong.alias("wrong"),
+                                (F.col("before_rows") + F.col("rows")).alias("flagged"), "all_pos", "all_neg")).alias("b")))
+    return best.select(*by, "b.threshold", (F.col("b.found") / F.col("b.all_pos")).alias("sensitivity"),
+                       ((F.col("b.all_neg") - F.col("b.wrong")) / F.col("b.all_neg")).alias("specificity"), "b.flagged",
+                       (F.col("b.all_pos") - F.col("b.found")).alias("missed"))
+
+
 # ---------------------------------------------------------------------------------------
 # Training histories
 # ---------------------------------------------------------------------------------------

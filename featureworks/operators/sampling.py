@@ -61,11 +61,39 @@ def buckets_for(rows: int) -> int:
 def exact_holdout(df: DataFrame, key: str, seed: int, share: float, held: str = "test",
                   kept: str = "train") -> DataFrame:
     """Adds ``side``: exactly ``ceil(n * share)`` rows are ``held`` (the lowest in the
-    seeded hash order), the rest ``kept``. ``n`` is the number of rows, one per key."""
-    n = df.count()
-    k = math.ceil(n * share)
-    ranked = ranked_in_hash_order(df, seed, key, buckets=buckets_for(n))
-    return ranked.withColumn("side", F.when(F.col("rank") <= F.lit(k), F.lit(held)).otherwise(F.lit(kept))).drop("rank")
+    seeded hash order), the rest ``kept``. ``n`` is the number of rows, one per key.
+
+    Counts by the first half of the hash, then by the second half, lead to the last held row.
+    Each row then compares itself with that one, so only counts are shuffled.
+    """
+    hashed = (hash_unit(seed, key) * F.lit(float(1 << 32))).cast("long")
+    rows = df.select(hashed.alias("h"), F.col(key).alias("k"))
+    counts = _counts(rows, F.shiftright("h", HALF))
+    left = math.ceil(sum(counts.values()) * share)
+    if not left:
+        return df.withColumn("side", F.lit(kept))
+    high, left = _value_at(counts, left)
+    rows = rows.where(F.shiftright("h", HALF) == high)
+    last, left = _value_at(_counts(rows, F.col("h")), left)
+    last_key, _ = _value_at(_counts(rows.where(F.col("h") == last), F.col("k")), left)
+    is_held = (hashed < last) | ((hashed == last) & (F.col(key) <= F.lit(last_key)))
+    return df.withColumn("side", F.when(is_held, F.lit(held)).otherwise(F.lit(kept)))
+
+
+HALF = 16  # bits in half a hash, so at most 65,536 counts reach the driver
+
+
+def _counts(rows: DataFrame, value: Column) -> dict:
+    return dict(rows.groupBy(value.alias("value")).agg(F.count(F.lit(1))).collect())
+
+
+def _value_at(counts: dict, place: int) -> tuple:
+    """The value of the row at 1-based ``place`` in ascending order, and its place among equals."""
+    for value in sorted(counts):
+        if place <= counts[value]:
+            return value, place
+        place -= counts[value]
+    raise ValueError("place beyond the last row")
 
 
 def ranked_by_key(df: DataFrame, key: str, quantiles: int = 1024) -> DataFrame:

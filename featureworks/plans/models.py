@@ -56,6 +56,12 @@ def model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.roc_curve(scored_rows(spark, data_dir), BY_RUN)
 
 
+def model_screening_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score cut-off at which each run best separates the two classes. Strokes are rare, so
+    a cut-off of 0.5 would miss most of them."""
+    return MT.best_threshold(scored_rows(spark, data_dir), BY_RUN)
+
+
 def model_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.cross_entropy(scored_rows(spark, data_dir), BY_RUN)
 
@@ -180,6 +186,19 @@ SELECT run_id, score AS threshold, (pos + neg)::BIGINT AS rows_at, tp / P AS tpr
 FROM t WHERE P > 0 AND N > 0
 """
 
+MODEL_SCREENING_THRESHOLD_SQL = f"""
+WITH {_SCORED},
+c AS (SELECT run_id, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg, count(*) AS n
+      FROM r WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY ALL),
+t AS (SELECT run_id, score, sum(pos) OVER down AS tp, sum(neg) OVER down AS fp, sum(n) OVER down AS flagged,
+             sum(pos) OVER (PARTITION BY run_id) AS p, sum(neg) OVER (PARTITION BY run_id) AS q
+      FROM c WINDOW down AS (PARTITION BY run_id ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT run_id, score AS threshold, tp / p AS sensitivity, (q - fp) / q AS specificity,
+       flagged::BIGINT AS flagged, (p - tp)::BIGINT AS missed
+FROM t WHERE p > 0 AND q > 0
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY tp * q - fp * p DESC, score DESC) = 1
+"""
+
 TRAINING_BEST_METRICS_SQL = """
 WITH h AS (SELECT DISTINCT ON (run_id, epoch) * FROM train_history)
 SELECT run_id, count(DISTINCT epoch)::BIGINT AS epochs,

@@ -16,17 +16,17 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions import text as TX
-from featureworks.functions.rounding import round_half_even
+from featureworks.functions.rounding import exact, round_half_even
 from featureworks.operators import metrics as MT
 from featureworks.operators.lexicon import Lexicon, clean_tokens
 from featureworks.operators.sampling import exact_holdout, ranked_by_key, shuffled_passes
 from featureworks.operators.table import fill_missing
 from featureworks.operators.wordpiece import WordPieceEncoder
-from featureworks.session import run_folder
+from featureworks.session import materialize, run_folder
 from featureworks.sources.tables import read_table, write_table
 from featureworks.sources.vocabulary import save_vocabulary
 
@@ -58,7 +58,11 @@ def cleaned(df: DataFrame, lex: Lexicon) -> DataFrame:
 
 def text_features(df: DataFrame, lex: Lexicon) -> DataFrame:
     """Cleaned keyword and text plus the eight text statistics of each post."""
-    c = cleaned(df, lex)
+    return measured(cleaned(df, lex))
+
+
+def measured(c: DataFrame, *more: Column) -> DataFrame:
+    """Features of cleaned posts, with ``more`` columns at the end."""
     c = c.withColumn("chars", TX.char_count("clean_text")).withColumn("words", TX.word_count("tokens"))
     return c.select(
         "id", "side", TX.clean_keyword("keyword").alias("keyword"), F.col("clean_text").alias("text"), "target",
@@ -66,7 +70,7 @@ def text_features(df: DataFrame, lex: Lexicon) -> DataFrame:
         TX.chars_per_word("chars", "words").alias("word_length"),
         TX.hashtag_count("text").alias("hashtag"), TX.mention_count("text").alias("mention"),
         TX.question_count("text").alias("question"), TX.url_count("tokens").alias("url"),
-    )
+        *more)
 
 
 def post_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,16 +103,32 @@ def post_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
                     ((F.col("positives") > 0) & (F.col("positives") < F.col("posts"))).alias("conflicting"), "min_id")
 
 
+def uses(values: Column) -> Column:
+    """The elements of an array in sorted order, each with ``first``: whether it is the first of
+    its value. Counting these counts posts without bringing the words of a post together."""
+    return F.transform(values, lambda v, i: F.struct(v.alias("value"), ((i == 0) | (F.get(values, i - 1) != v)).alias("first")))
+
+
 def post_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag usage over both tables, and how many tagged labelled posts are emergencies."""
-    p = posts(spark, data_dir).select("side", "id", "target", F.explode(TX.hashtags("text")).alias("tag"))
-    per_post = p.groupBy("tag", "side", "id", "target").agg(F.count(F.lit(1)).alias("n"))
-    return per_post.groupBy("tag").agg(
-        F.sum("n").cast("long").alias("occurrences"),
-        F.count(F.lit(1)).cast("long").alias("posts"),
-        F.sum(F.when(F.col("side") == "train", 1).otherwise(0)).cast("long").alias("labelled"),
-        F.sum(F.when((F.col("side") == "train") & (F.col("target") == 1), 1).otherwise(0)).cast("long").alias("positive"),
-    )
+    tagged = posts(spark, data_dir).select("side", "target", F.sort_array(TX.hashtags("text")).alias("tags"))
+    labelled = F.col("first") & (F.col("side") == "train")
+    return tagged.select("side", "target", F.inline(uses(F.col("tags")))).groupBy(F.col("value").alias("tag")).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if(F.col("first")).alias("posts"),
+        F.count_if(labelled).alias("labelled"), F.count_if(labelled & (F.col("target") == 1)).alias("positive"))
+
+
+def location_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword: posts, those whose location names something (it holds a letter), and how
+    many different places they name, whatever the case and spacing."""
+    words = TX.split_words(F.lower(F.coalesce("location", F.lit(""))))
+    place = F.when(F.col("location").rlike(r"\p{L}"), TX.join_words(words))
+    by_place = posts(spark, data_dir).groupBy(TX.clean_keyword("keyword").alias("keyword"), place.alias("place")).agg(
+        F.count(F.lit(1)).alias("n"))
+    sums = by_place.groupBy("keyword").agg(
+        F.sum("n").alias("posts"), F.coalesce(F.sum(F.when(F.col("place").isNotNull(), F.col("n"))), F.lit(0)).alias("usable"),
+        F.count("place").alias("places"))
+    return sums.select("keyword", "posts", "usable", (F.col("usable") / F.col("posts")).alias("usable_share"), "places")
 
 
 def post_keyword_target_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,10 +165,13 @@ def post_vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def post_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     c = cleaned(read_table(spark, data_dir, "post_train"), lexicon(spark, data_dir))
-    per_post = c.select("target", "id", F.explode("tokens").alias("token")).groupBy("target", "token", "id").agg(
-        F.count(F.lit(1)).alias("n"))
-    return per_post.groupBy("target", "token").agg(F.sum("n").cast("long").alias("occurrences"),
-                                                   F.count(F.lit(1)).cast("long").alias("posts"))
+    return word_counts(c).withColumnRenamed("value", "token")
+
+
+def word_counts(c: DataFrame) -> DataFrame:
+    """Occurrences of each token of cleaned posts, and posts that hold it, by ``target``."""
+    return (c.select("target", F.sort_array("tokens").alias("tokens")).select("target", F.inline(uses(F.col("tokens"))))
+            .groupBy("target", "value").agg(F.count(F.lit(1)).alias("occurrences"), F.count_if(F.col("first")).alias("posts")))
 
 
 # ---------------------------------------------------------------------------------------
@@ -227,9 +250,13 @@ def text_pipeline(weight_col: str | None = None) -> Pipeline:
 
 def labelled_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     train = read_table(spark, data_dir, "post_train")
-    c = cleaned(train, lexicon(spark, data_dir))
-    return c.join(holdout(spark, data_dir).withColumnRenamed("side", "split"), "id", "inner").withColumn(
-        "label", F.col("target").cast("double"))
+    return with_split(cleaned(train, lexicon(spark, data_dir)))
+
+
+def with_split(train: DataFrame) -> DataFrame:
+    """Labelled posts with their holdout side as ``split`` and the ``label`` to learn."""
+    split = exact_holdout(train.drop("side"), "id", HOLDOUT_SEED, TEST_SHARE)
+    return split.withColumnRenamed("side", "split").withColumn("label", F.col("target").cast("double"))
 
 
 def score_posts(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -255,7 +282,7 @@ def _mean_log_loss_and_accuracy(model: PipelineModel, rows: DataFrame) -> tuple[
 
 
 def disaster_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text job end to end: features written for both tables, encoded ids written,
+    """The text job end to end: features and model inputs written for both tables, encoded ids written,
     80/20 holdout, the 10 x 200 x 16 training layout, a classifier trained epoch by epoch on
     the slots laid out so far (each post weighted by how often it was drawn), the per-epoch
     history on that epoch's training steps and on the whole validation side, and its best
@@ -264,22 +291,25 @@ def disaster_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = run_folder(spark, "disaster_text_classifier")
     lex = lexicon(spark, data_dir)
-    all_posts = fill_missing(posts(spark, data_dir), "", ["keyword", "location"])
-    write_table(text_features(all_posts, lex), os.path.join(out, "features"))
+    # Features, ids and every epoch read the cleaned posts.
+    all_posts = materialize(cleaned(fill_missing(posts(spark, data_dir), "", ["keyword", "location"]), lex))
+    inputs = TX.model_input(TX.clean_keyword("keyword"), F.col("clean_text")).alias("inputs")
+    write_table(measured(all_posts, F.col("location"), inputs), os.path.join(out, "features"))
     encoder = WordPieceEncoder(spark, read_table(spark, data_dir, "wordpiece_vocab"))
-    write_table(encode_posts(cleaned(all_posts, lex), encoder), os.path.join(out, "encoded"))
+    write_table(encode_posts(all_posts, encoder), os.path.join(out, "encoded"))
 
-    rows = labelled_sides(spark, data_dir)
-    layout = training_layout(holdout(spark, data_dir))
+    rows = with_split(all_posts.where(F.col("side") == "train"))
+    layout = training_layout(rows.select("id", F.col("split").alias("side")))
+    layout = materialize(layout.where(F.col("side") == "train").select("id", "epoch"))
     train_rows = rows.where(F.col("split") == "train")
     valid_rows = rows.where(F.col("split") == "test")
     history = []
-    draws = layout.where(F.col("side") == "train").groupBy("id", "epoch").agg(F.count(F.lit(1)).alias("draws"))
+    draws = layout.groupBy("id", "epoch").agg(F.count(F.lit(1)).alias("draws"))
     for epoch in range(1, EPOCHS + 1):
         # The model after epoch e has seen every training slot of epochs 1..e.
         seen = (draws.where(F.col("epoch") <= epoch).groupBy("id").agg(F.sum("draws").cast("double").alias("weight")))
         model = text_pipeline(weight_col="weight").fit(seen.join(train_rows, "id", "inner"))
-        steps = layout.where((F.col("side") == "train") & (F.col("epoch") == epoch)).select("id")
+        steps = layout.where(F.col("epoch") == epoch).select("id")
         loss, acc = _mean_log_loss_and_accuracy(model, steps.join(rows, "id", "inner"))
         val_loss, val_acc = _mean_log_loss_and_accuracy(model, valid_rows)
         history.append((epoch, loss, acc, val_loss, val_acc))
@@ -290,9 +320,45 @@ def disaster_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "history"))
 
 
-def majority_share(rows: DataFrame, label: str = "target") -> float:
-    counts = [r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()]
-    return max(counts) / sum(counts) if counts else math.nan
+def fit_word_weights(labelled: DataFrame, path: str) -> None:
+    """Fit a word-weight model (naive Bayes with one added count) on cleaned posts and save it.
+
+    ``words`` holds the weight of each token, ``bias`` one row with the score of an empty post.
+    """
+    labelled = labelled.where(F.col("target").isin(0, 1))
+    counts = materialize(word_counts(labelled).groupBy("value").pivot("target", [0, 1]).agg(F.sum("occurrences")).fillna(0))
+    sizes = counts.agg(F.coalesce(F.sum("0"), F.lit(0)).alias("other"), F.coalesce(F.sum("1"), F.lit(0)).alias("target"),
+                       F.count(F.lit(1)).alias("distinct")).first()
+    share = lambda c, size: F.log((F.col(c) + 1) / F.lit(float(size + sizes.distinct)))
+    write_table(counts.select(F.col("value").alias("token"), (share("1", sizes.target) - share("0", sizes.other)).alias("weight")),
+                os.path.join(path, "words"))
+    n = labelled.agg(F.count_if(F.col("target") == 1).alias("target"), F.count_if(F.col("target") == 0).alias("other"))
+    bias = (F.when((F.col("target") > 0) & (F.col("other") > 0), F.log(F.col("target") / F.col("other")))
+            .otherwise(F.when(F.col("target") > 0, math.inf).when(F.col("other") > 0, -math.inf).otherwise(0.0)))
+    write_table(n.select(bias.alias("bias")), os.path.join(path, "bias"))
+
+
+def score_with_word_weights(c: DataFrame, path: str) -> DataFrame:
+    """Cleaned posts scored with the word-weight model saved at ``path``. Unknown tokens are
+    ignored. Weights are summed as exact decimals, so a score is the same in every run."""
+    spark = c.sparkSession
+    bias = spark.read.parquet(os.path.join(path, "bias")).first().bias
+    sums = (c.select("id", F.explode("tokens").alias("token")).join(spark.read.parquet(os.path.join(path, "words")), "token")
+            .groupBy("id").agg(F.count(F.lit(1)).alias("known_words"), F.sum(exact("weight")).cast("double").alias("s")))
+    p = 1 / (1 + F.exp(-(F.lit(bias) + F.coalesce("s", F.lit(0.0)))))
+    return c.select("id").join(sums, "id", "left").select(
+        "id", F.coalesce("known_words", F.lit(0)).alias("known_words"), p.alias("p_target"),
+        F.when(p > 0.5, 1).otherwise(0).alias("prediction"))
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every unlabelled post scored with the saved word-weight model at ``model_path``. Without a
+    path, one is first fitted on all labelled posts and saved."""
+    lex = lexicon(spark, data_dir)
+    if model_path is None:
+        model_path = os.path.join(run_folder(spark, "post_saved_model_scoring"), "model")
+        fit_word_weights(cleaned(read_table(spark, data_dir, "post_train"), lex), model_path)
+    return score_with_word_weights(cleaned(read_table(spark, data_dir, "post_test"), lex), model_path)
 
 
 def train_subword_bayes(encoded: DataFrame, vocab_size: int, specials: list[int]) -> tuple:

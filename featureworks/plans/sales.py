@@ -319,6 +319,38 @@ def daily_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded_daily_totals(daily_totals_exact(cur))
 
 
+CLOSING_DAYS = 7  # a month's books close this many days after it ends
+
+
+def month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per branch as known when the month closed and as known now: late lines
+    and corrected invoices change them after the closing.
+
+    Closings are monthly, so of each invoice only the last version before every closing
+    counts. Those are picked first, which leaves few rows per invoice however often it was sent.
+    """
+    month = lambda day: F.year(day) * 12 + F.month(day)
+    loaded_day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    # Numbers of the first closing that a version is known at, and of the month it was sold in.
+    lines = raw_sales(spark, data_dir).select(
+        "invoice_id", "loaded_at", "branch", "sale_date", "unit_price", "quantity",
+        month(F.date_sub(loaded_day, CLOSING_DAYS)).alias("closing"))
+    versions = with_sale_day(latest_per_key(lines, ["invoice_id", "closing"], "loaded_at"))
+    replaced = F.lead("closing").over(Window.partitionBy("invoice_id").orderBy("closing"))
+    sold = month("sale_day")
+    known = versions.select(
+        "branch", F.year("sale_day").alias("year"), F.month("sale_day").alias("month"),
+        (F.col("unit_price").cast("decimal(24,12)") * F.col("quantity")).alias("sales"), replaced.isNull().alias("current"),
+        ((F.col("closing") <= sold) & (replaced.isNull() | (replaced > sold))).alias("closed"))
+    count = lambda side: F.count_if(F.col(side)).alias(f"{side}_invoices")
+    total = lambda side: F.coalesce(F.sum(F.when(F.col(side), F.col("sales"))), F.lit(0)).alias(f"{side}_sales")
+    return (known.where(F.col("year").isNotNull() & (F.col("closed") | F.col("current"))).groupBy("branch", "year", "month")
+            .agg(count("closed"), total("closed"), count("current"), total("current"))
+            .select("branch", "year", "month", "closed_invoices", round_decimal_half_even("closed_sales").alias("closed_sales"),
+                    "current_invoices", round_decimal_half_even("current_sales").alias("current_sales"),
+                    round_decimal_half_even(F.col("current_sales") - F.col("closed_sales")).alias("sales_change")))
+
+
 def customer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices, sales and profit by customer type and gender, per branch and month. Unknown
     types and genders form groups of their own, so the invoices of a month add up."""
@@ -732,6 +764,22 @@ SELECT branch, d AS sale_date, count(*)::BIGINT AS invoices, sum(quantity)::BIGI
 FROM v WHERE d IS NOT NULL GROUP BY ALL
 """
 
+MONTH_RESTATEMENT_SQL = f"""
+WITH v AS (SELECT DISTINCT invoice_id, loaded_at, branch, {_DAY_SQL} AS d,
+                  unit_price::VARCHAR::DECIMAL(20,8) * quantity::DECIMAL(10,0) AS sales FROM market_sales),
+n AS (SELECT *, lead(loaded_at) OVER (PARTITION BY invoice_id ORDER BY loaded_at) AS replaced_at,
+             (date_trunc('month', d) + INTERVAL 1 MONTH + INTERVAL 7 DAY)::TIMESTAMPTZ AS closes FROM v),
+k AS (SELECT *, replaced_at IS NULL AS is_current,
+             loaded_at < closes AND (replaced_at IS NULL OR replaced_at >= closes) AS is_closed FROM n WHERE d IS NOT NULL),
+s AS (SELECT branch, year(d)::INTEGER AS year, month(d)::INTEGER AS month,
+             count(*) FILTER (WHERE is_closed) AS closed_invoices, coalesce(sum(sales) FILTER (WHERE is_closed), 0) AS closed_sales,
+             count(*) FILTER (WHERE is_current) AS current_invoices, coalesce(sum(sales) FILTER (WHERE is_current), 0) AS current_sales
+      FROM k WHERE is_current OR is_closed GROUP BY ALL)
+SELECT branch, year, month, closed_invoices, round_even(closed_sales, 2)::DOUBLE AS closed_sales, current_invoices,
+       round_even(current_sales, 2)::DOUBLE AS current_sales, round_even(current_sales - closed_sales, 2)::DOUBLE AS sales_change
+FROM s
+"""
+
 HOURLY_PROFILE_SQL = f"""
 WITH {_CURRENT_SQL.strip()}
 SELECT branch, CASE WHEN regexp_full_match(sale_time, '([01][0-9]|2[0-3]):[0-5][0-9]') THEN left(sale_time, 2)::INT END AS hour,

@@ -12,6 +12,7 @@ CASES = [
     (models.model_weighted_f1, models.MODEL_WEIGHTED_F1_SQL),
     (models.model_roc_auc, models.MODEL_ROC_AUC_SQL),
     (models.model_cross_entropy, models.MODEL_CROSS_ENTROPY_SQL),
+    (models.model_screening_threshold, models.MODEL_SCREENING_THRESHOLD_SQL),
     (models.model_roc_curve, models.MODEL_ROC_CURVE_SQL),
     (models.model_metrics_report, models.MODEL_METRICS_REPORT_SQL),
     (models.training_best_metrics, models.TRAINING_BEST_METRICS_SQL),

@@ -1,6 +1,7 @@
 import math
 import string
 import unicodedata
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -229,8 +230,54 @@ def test_disaster_job_history(spark, sf001):
     hist = posts.disaster_text_classifier(spark, sf001).orderBy("epoch").collect()
     assert [r.epoch for r in hist] == list(range(1, 11))
     assert all(0 <= r.accuracy <= 1 and 0 <= r.val_accuracy <= 1 and r.loss >= 0 and r.val_loss >= 0 for r in hist)
-    valid = posts.labelled_sides(spark, sf001).where(F.col("split") == "test")
-    assert max(r.val_accuracy for r in hist) >= posts.majority_share(valid) + 0.05
+    share = posts.labelled_sides(spark, sf001).where(F.col("split") == "test").agg(F.avg("target")).first()[0]
+    assert max(r.val_accuracy for r in hist) >= max(share, 1 - share) + 0.05
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_saved_word_weights_match_counts(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    lexicons = _lexicons(spark, data_dir)
+    words, sizes = {0: Counter(), 1: Counter()}, Counter()
+    for r in spark.read.parquet(f"{data_dir}/post_train.parquet").collect():
+        words[r.target].update(reference_clean(r.text, *lexicons))
+        sizes[r.target] += 1
+    distinct = len({*words[0], *words[1]})
+    share = lambda w, c: math.log((words[c][w] + 1) / (words[c].total() + distinct))
+    posts.fit_word_weights(posts.cleaned(spark.read.parquet(f"{data_dir}/post_train.parquet"), posts.lexicon(spark, data_dir)),
+                           str(tmp_path))
+    got = {r.id: r for r in posts.saved_model_scoring(spark, data_dir, str(tmp_path)).collect()}
+    for r in spark.read.parquet(f"{data_dir}/post_test.parquet").collect():
+        known = [w for w in reference_clean(r.text, *lexicons) if w in words[0] or w in words[1]]
+        s = math.log(sizes[1] / sizes[0]) + sum(share(w, 1) - share(w, 0) for w in known)
+        assert got[r.id].known_words == len(known)
+        assert got[r.id].p_target == pytest.approx(1 / (1 + math.exp(-s)), rel=1e-9)
+    assert sorted(got.values()) == sorted(posts.saved_model_scoring(spark, data_dir, str(tmp_path)).collect())
+    assert sorted(got.values()) == sorted(posts.saved_model_scoring(spark, data_dir).collect())
+
+
+def test_one_sided_and_empty_training_posts(spark, tmp_path):
+    # Made-up tokens for the test.
+    row = lambda *r: spark.createDataFrame(r, "id long, tokens array<string>, target int")
+    for name, train, p in (("only-1", row((1, ["a"], 1)), 1.0), ("only-0", row((1, ["a"], 0)), 0.0), ("none", row(), 0.5)):
+        posts.fit_word_weights(train, str(tmp_path / name))
+        scored = posts.score_with_word_weights(row((7, ["a", "b"], None), (8, [], None)), str(tmp_path / name)).collect()
+        assert [r.p_target for r in scored] == [p, p]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_location_quality(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    want = {}
+    for table in ("post_train", "post_test"):
+        for r in spark.read.parquet(f"{data_dir}/{table}.parquet").collect():
+            row = want.setdefault((r.keyword or "").replace("%20", " "), [0, 0, set()])
+            row[0] += 1
+            if regex.search(r"\p{L}", r.location or ""):
+                row[1] += 1
+                row[2].add(" ".join(java_lower(r.location).split()))
+    got = {r.keyword: (r.posts, r.usable, r.usable_share, r.places) for r in posts.location_quality(spark, data_dir).collect()}
+    assert got == {k: (n, usable, usable / n, len(places)) for k, (n, usable, places) in want.items()}
 
 
 def test_batch_inference_matches_direct_scores(spark, tiny):

@@ -24,6 +24,7 @@ CASES = [
     (sales.raw_ingest, sales.RAW_INGEST_SQL),
     (sales.latest_upsert, sales.LATEST_UPSERT_SQL),
     (sales.hourly_profile, sales.HOURLY_PROFILE_SQL),
+    (sales.month_restatement, sales.MONTH_RESTATEMENT_SQL),
 ]
 
 
