@@ -105,3 +105,17 @@ def test_merges_out_of_order_and_repeated_equal_one_merge(spark, odd, tmp_path):
     for part in (raw.where(F.col("loaded_at") > middle), raw.where(F.col("loaded_at") <= middle), raw.where(F.col("loaded_at") > middle)):
         table.merge(part)
     assert rows_of(table.read().toPandas()) == rows_of(sales.latest_upsert(spark, odd).toPandas())
+
+
+def test_small_merge_writes_only_its_buckets_and_replays_alike(spark, tiny, tmp_path):
+    raw = sales.raw_sales(spark, tiny)
+    table = LatestVersionTable(spark, str(tmp_path), ["invoice_id"], "loaded_at", raw.schema)
+    table.merge(raw)
+    before, rows = table.bucket_paths(), rows_of(table.read().toPandas())
+    one = raw.where(F.col("invoice_id") == raw.first().invoice_id)
+    for _ in range(2):
+        table.merge(one, batch_id=2)
+        after = table.bucket_paths()
+        assert after.keys() == before.keys() and len(after) > 1
+        assert sum(after[b] != before[b] for b in after) == 1
+        assert rows_of(table.read().toPandas()) == rows
