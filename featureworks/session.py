@@ -61,3 +61,11 @@ def materialize(df):
     is computed once, and its lineage is cut so a lost executor does not recompute it."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """Like ``materialize``, but as a Parquet table, so that later steps read only the columns
+    they use. For wide rows of which most steps need little more than the key."""
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"stored-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
