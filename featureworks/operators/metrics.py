@@ -167,13 +167,16 @@ def roc_auc_binned(df: DataFrame, by: Sequence[str], score: str = "score", label
     Thresholds are approximate quantiles of the group's scores (one sketch aggregation), so
     each bin holds about 1/thresholds of the rows whatever the score distribution; pairs
     inside a bin count half. The error is at most about half the largest bin share, far
-    below 0.01. Rows are only compared with the thresholds of their own group.
+    below 0.01. A row is compared with every 32nd threshold of its group, then with the 32
+    that follow the last lower one.
     """
     rows = df.where(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isin(0, 1))
     qs = [i / thresholds for i in range(1, thresholds)]
     cuts = rows.groupBy(*by).agg(F.array_distinct(F.percentile_approx(score, qs, 10 * thresholds)).alias("__cuts"))
-    binned = rows.join(cuts, list(by), "inner").withColumn(
-        "__bin", F.size(F.filter(F.col("__cuts"), lambda t: t < F.col(score))))
+    lower = lambda some: F.size(F.filter(some, lambda t: t < F.col(score)))
+    coarse = F.filter("__cuts", lambda t, i: i % 32 == 31)
+    binned = rows.join(cuts.withColumn("__coarse", coarse), list(by), "inner").withColumn("__skip", 32 * lower(F.col("__coarse")))
+    binned = binned.withColumn("__bin", F.col("__skip") + lower(F.slice("__cuts", F.col("__skip") + 1, F.lit(32))))
     per_bin = binned.groupBy(*by, "__bin").agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("long").alias("neg"),

@@ -1,53 +1,75 @@
-"""Subword (WordPiece) encoding of cleaned text with a vocabulary table.
-
-The vocabulary is a ``(token, id)`` table. It is counted, collected once, broadcast to the
-executors and turned into a tokenizer once per task; an Arrow-batched iterator UDF encodes
-whole batches with the installed ``tokenizers`` library. Words are split on white space,
-each punctuation character and CJK ideograph becomes its own word, control characters are
-dropped, case and accents are kept, and each word is matched greedily longest-first
-against the vocabulary (continuation pieces carry ``##``); a word with an unmatched part,
-or longer than 100 characters, becomes ``[UNK]``. Special tokens, truncation and padding
-are then array expressions in the JVM.
+"""Subword (WordPiece) encoding of texts with a vocabulary table.
+
+Control characters are dropped. Words are split on white space; each punctuation character
+and each CJK ideograph is a word of its own. Case and accents are kept. Every word is cut
+greedily from its start into the longest pieces that the vocabulary holds, where pieces after
+the first carry ``##``. A word with an unmatched part, or with more than 100 characters,
+becomes ``[UNK]``.
+
+Each distinct word is cut once, whatever the number of texts that hold it: its possible pieces
+are looked up in the vocabulary by a join, and the words of the texts then look up their ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.session import stored
+
 MAX_LEN = 25  # ids per encoded text, special tokens included
-MAX_VOCAB = 2_000_000  # largest vocabulary that is broadcast
 MAX_WORD_CHARS = 100
 
+CONTROL = r"[\p{Cc}\p{Cf}\p{Co}\x{FFFD}&&[^\t\n\r]]"
+PUNCTUATION = r"\p{P}$+<=>^`|~"
+IDEOGRAPHS = (r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{2A6DF}\x{2A700}-\x{2B73F}"
+              r"\x{2B740}-\x{2B81F}\x{2B820}-\x{2CEAF}\x{2F800}-\x{2FA1F}")
+WORD = rf"[{PUNCTUATION}{IDEOGRAPHS}]|[^{PUNCTUATION}{IDEOGRAPHS}\s\p{{Z}}]+"
+
+
+def words(text: Column) -> Column:
+    """The words of a text in order; a null text has none."""
+    return F.regexp_extract_all(F.regexp_replace(F.coalesce(text, F.lit("")), CONTROL, ""), F.lit(WORD), F.lit(0))
+
 
 class WordPieceEncoder:
-    def __init__(self, spark: SparkSession, vocab: DataFrame):
-        n = vocab.count()
-        if n > MAX_VOCAB:
-            raise ValueError(f"vocabulary of {n} entries is larger than {MAX_VOCAB}")
-        table = {r.token: int(r.id) for r in vocab.select("token", "id").collect()}
-        self.pad = table["[PAD]"]
-        self.unk = table["[UNK]"]
-        self.cls = table["[CLS]"]
-        self.sep = table["[SEP]"]
-        self._vocab = spark.sparkContext.broadcast(table)
-
-    def ids(self, text: Column, limit: int | None = None) -> Column:
-        """Subword ids of each text without special tokens (the first ``limit`` when
-        given, so long texts do not ship ids that would be cut anyway)."""
-        vocab = self._vocab
-
-        @F.pandas_udf("array<int>")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokenizer = _tokenizer(vocab.value)
-            for texts in batches:
-                encoded = tokenizer.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
-                yield pd.Series([e.ids[:limit] if limit is not None else e.ids for e in encoded])
-
-        return encode(text)
+    """Encodes texts with ``vocab``, a table of distinct ``token`` and their ``id``."""
+
+    def __init__(self, vocab: DataFrame):
+        self.vocab = vocab.select("token", F.col("id").cast("int").alias("id"))
+        special = {r.token: r.id for r in self.vocab.where(F.col("token").isin("[PAD]", "[UNK]", "[CLS]", "[SEP]")).collect()}
+        self.pad, self.unk, self.cls, self.sep = (special[t] for t in ("[PAD]", "[UNK]", "[CLS]", "[SEP]"))
+        self.longest = self.vocab.agg(F.max(F.length("token"))).first()[0]
+
+    def word_ids(self, distinct_words: DataFrame) -> DataFrame:
+        """``word`` and ``ids`` of those words that the vocabulary covers from start to end."""
+        n = F.length("word")
+        starts = distinct_words.where(n.between(1, MAX_WORD_CHARS)).select("word", F.explode(F.sequence(F.lit(1), n)).alias("start"))
+        lengths = F.sequence(F.lit(1), F.least(F.lit(self.longest), n - F.col("start") + 1))
+        pieces = starts.select("word", "start", F.explode(lengths).alias("length"))
+        token = F.concat(F.when(F.col("start") > 1, "##").otherwise(""), F.substr("word", F.col("start"), F.col("length")))
+        # By start, longest first: the first piece that begins where the last one ended is taken.
+        known = (pieces.withColumn("token", token).join(self.vocab, "token").groupBy("word")
+                 .agg(F.sort_array(F.collect_list(F.struct("start", (-F.col("length")).alias("shorter"), "id"))).alias("pieces")))
+        cut = F.aggregate(
+            "pieces", F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("ids")),
+            lambda done, p: F.when(p["start"] == done["next"], F.struct(
+                (p["start"] - p["shorter"]).alias("next"), F.array_append(done["ids"], p["id"]).alias("ids"))).otherwise(done))
+        return known.select("word", cut.alias("cut")).where(F.col("cut.next") == n + 1).select("word", "cut.ids")
+
+    def encode(self, texts: DataFrame, keys: Sequence[str], text_col: str, limit: int) -> DataFrame:
+        """``keys`` and the first ``limit`` subword ``ids`` of each text, without special tokens.
+
+        ``keys`` tell the rows of ``texts`` apart. Null and empty texts have no ids.
+        """
+        # Every word has at least one id, so later words can't be among the first ids.
+        placed = stored(texts.select(*keys, F.posexplode_outer(F.slice(words(F.col(text_col)), 1, limit)).alias("place", "word")))
+        found = placed.join(self.word_ids(placed.select("word").distinct()), "word", "left")
+        ids = F.when(F.col("word").isNull(), F.array().cast("array<int>")).otherwise(F.coalesce("ids", F.array(F.lit(self.unk))))
+        return (found.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", ids.alias("ids")))).alias("words"))
+                .select(*keys, F.slice(F.flatten("words.ids"), 1, limit).alias("ids")))
 
     def model_inputs(self, ids: Column, max_len: int = MAX_LEN) -> tuple[Column, Column, Column]:
         """``input_ids`` (``[CLS]`` + first max_len-2 ids + ``[SEP]``, padded with ``[PAD]``),
@@ -59,15 +81,3 @@ class WordPieceEncoder:
         mask = F.concat(F.array_repeat(F.lit(1), F.size(real)), F.array_repeat(F.lit(0), pad))
         types = F.array_repeat(F.lit(0), max_len)
         return input_ids, mask, types
-
-
-def _tokenizer(table: dict):
-    from tokenizers import Tokenizer
-    from tokenizers.models import WordPiece
-    from tokenizers.normalizers import BertNormalizer
-    from tokenizers.pre_tokenizers import BertPreTokenizer
-
-    tok = Tokenizer(WordPiece(table, unk_token="[UNK]", max_input_chars_per_word=MAX_WORD_CHARS))
-    tok.normalizer = BertNormalizer(clean_text=True, handle_chinese_chars=True, strip_accents=False, lowercase=False)
-    tok.pre_tokenizer = BertPreTokenizer()
-    return tok

@@ -25,7 +25,7 @@ from featureworks.operators import metrics as MT
 from featureworks.operators.lexicon import Lexicon, clean_tokens
 from featureworks.operators.sampling import exact_holdout, ranked_by_key, shuffled_passes
 from featureworks.operators.table import fill_missing
-from featureworks.operators.wordpiece import WordPieceEncoder
+from featureworks.operators.wordpiece import MAX_LEN, WordPieceEncoder
 from featureworks.session import materialize, run_folder
 from featureworks.sources.tables import read_table, write_table
 from featureworks.sources.vocabulary import save_vocabulary
@@ -212,15 +212,15 @@ def post_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_posts(df: DataFrame, encoder: WordPieceEncoder, text_col: str = "clean_text") -> DataFrame:
-    from featureworks.operators.wordpiece import MAX_LEN
-    ids, mask, types = encoder.model_inputs(encoder.ids(F.col(text_col), limit=MAX_LEN - 2))
-    return df.select("id", "side", ids.alias("input_ids"), mask.alias("attention_mask"), types.alias("token_type_ids"))
+    encoded = encoder.encode(df, ["id", "side"], text_col, limit=MAX_LEN - 2)
+    ids, mask, types = encoder.model_inputs(F.col("ids"))
+    return encoded.select("id", "side", ids.alias("input_ids"), mask.alias("attention_mask"), types.alias("token_type_ids"))
 
 
 def post_wordpiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """25 subword ids, mask and segment ids per post; the vocabulary is saved beside it."""
     vocab = read_table(spark, data_dir, "wordpiece_vocab")
-    encoder = WordPieceEncoder(spark, vocab)
+    encoder = WordPieceEncoder(vocab)
     out = run_folder(spark, "post_wordpiece_encoding")
     save_vocabulary(vocab, os.path.join(out, "vocabulary"))
     encoded = encode_posts(cleaned(posts(spark, data_dir), lexicon(spark, data_dir)), encoder)
@@ -295,7 +295,7 @@ def disaster_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     all_posts = materialize(cleaned(fill_missing(posts(spark, data_dir), "", ["keyword", "location"]), lex))
     inputs = TX.model_input(TX.clean_keyword("keyword"), F.col("clean_text")).alias("inputs")
     write_table(measured(all_posts, F.col("location"), inputs), os.path.join(out, "features"))
-    encoder = WordPieceEncoder(spark, read_table(spark, data_dir, "wordpiece_vocab"))
+    encoder = WordPieceEncoder(read_table(spark, data_dir, "wordpiece_vocab"))
     write_table(encode_posts(all_posts, encoder), os.path.join(out, "encoded"))
 
     rows = with_split(all_posts.where(F.col("side") == "train"))
@@ -387,10 +387,9 @@ def post_batch_inference(spark: SparkSession, data_dir: str, model: tuple | None
     ``model``, a naive Bayes over subword ids is first trained on the labelled posts,
     standing in for the user's model."""
     from featureworks.operators.inference import score_batches, subword_bayes_predictor
-    from featureworks.operators.wordpiece import MAX_LEN
 
     vocab = read_table(spark, data_dir, "wordpiece_vocab")
-    encoder = WordPieceEncoder(spark, vocab)
+    encoder = WordPieceEncoder(vocab)
     encoded = encode_posts(cleaned(posts(spark, data_dir), lexicon(spark, data_dir)), encoder)
     if model is None:
         train = encoded.where(F.col("side") == "train").join(

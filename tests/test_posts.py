@@ -205,7 +205,7 @@ def reference_wordpiece(text, vocab):
 def test_wordpiece_matches_reference(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     vocab = {r.token: r.id for r in spark.read.parquet(f"{data_dir}/wordpiece_vocab.parquet").collect()}
-    enc = posts.WordPieceEncoder(spark, spark.read.parquet(f"{data_dir}/wordpiece_vocab.parquet"))
+    enc = posts.WordPieceEncoder(spark.read.parquet(f"{data_dir}/wordpiece_vocab.parquet"))
     c = posts.cleaned(posts.posts(spark, data_dir), posts.lexicon(spark, data_dir))
     got = {r.id: r for r in posts.encode_posts(c, enc).collect()}
     texts = {r.id: r.clean_text for r in c.select("id", "clean_text").collect()}
@@ -218,6 +218,18 @@ def test_wordpiece_matches_reference(spark, request, folder):
         assert got[pid].token_type_ids == [0] * 25
 
 
+def test_wordpiece_handles_rare_characters_and_long_words(spark):
+    tokens = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "ab", "abc", "a", "##c", "##d", "##cd", "##a", "é", "中", "-", "$", "😀"]
+    vocab = {t: i for i, t in enumerate(tokens)}
+    texts = ["abcd abd", "a-b $a", "中é中", "ab\u200bcd\x00", "a" * 100, "a" * 101, "", None, "  ", "x ab", "a\u2003a\u00a0a\ta",
+             "😀a 😀", "abca", "-" * 30, "abcc Abc"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    encoder = posts.WordPieceEncoder(spark.createDataFrame(list(vocab.items()), "token string, id int"))
+    got = {r.id: r.ids for r in encoder.encode(rows, ["id"], "text", 23).collect()}
+    assert got == {i: reference_wordpiece(t or "", vocab)[:23] for i, t in enumerate(texts)}
+    assert encoder.encode(rows.limit(0), ["id"], "text", 23).count() == 0
+
+
 def test_text_classifier_auc(spark, sf001):
     from featureworks.operators import metrics as MT
     scored = posts.post_text_classifier(spark, sf001)
