@@ -1,7 +1,8 @@
 """Benchmark questions in training texts, also with other numbers, names or units.
 
 Texts and questions are turned into templates word by word: numbers, capitalised words and
-units after a number become typed slots. Windows of template words are looked up by hash. A
+units after a number become typed slots. A second template keeps names as lower-case words, so
+that copies in other letter case are found too. Windows of both are looked up by hash. A
 question counts as found if enough of its windows occur in a text and its slots are filled
 consistently: wherever the question repeats a value, the text repeats one too.
 """
@@ -37,12 +38,18 @@ def windows(template_words: Column, width: int) -> Column:
     return F.transform(template_words, lambda w, i: F.when(i <= last, F.xxhash64(w, *following(i))))
 
 
+def templates(text: Column) -> list[Column]:
+    """Template words of a text: ``slots`` with names as slots, ``plain`` with lower-case names."""
+    words = plain_words(text)
+    return [F.split(template(words), " ").alias("slots"), F.split(template(F.lower(words)), " ").alias("plain")]
+
+
 def item_windows(items: DataFrame, width: int, min_words: int) -> DataFrame:
     """Windows of the questions that hold at least ``min_words`` words beside slots."""
-    words = F.split(template(plain_words(F.col("text"))), " ")
     literal = F.size(F.filter(F.slice(F.col("words"), F.col("item_at") + 1, F.lit(width)),
                               lambda w: ~w.isin(NUMBER, NAME, UNIT, "")))
-    return (items.where(F.col("item_id").isNotNull()).select("item_id", words.alias("words"))
+    return (items.where(F.col("item_id").isNotNull())
+            .select("item_id", F.explode(F.array(*templates(F.col("text")))).alias("words"))
             .select("item_id", "words", F.posexplode(windows(F.col("words"), width)).alias("item_at", "window"))
             .where(F.col("window").isNotNull() & (literal >= F.least(F.lit(min_words), F.size("words"))))
             .select("item_id", "item_at", "window").distinct())
@@ -54,15 +61,18 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, min_words: i
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. Columns:
     ``doc_id``, ``item_id``, ``share`` (of the item's windows found) and ``exact`` (all slots
-    hold the item's own values). At least ``min_share`` of an item's windows must be found.
-    Null and empty texts, items made of slots alone and rows without an id match nothing;
+    hold the item's own values, in any letter case). At least ``min_share`` of an item's windows
+    must be found.
+    Null and empty texts, items made of numbers alone and rows without an id match nothing;
     repeated rows give one pair. Either table may be empty.
     """
     wanted = written(item_windows(items, width, min_words), "item-windows")
     sizes = wanted.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
-    words = F.split(template(plain_words(F.col("text"))), " ")
-    found = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", words.alias("words"))
-             .select("doc_id", F.posexplode(windows(F.col("words"), width)).alias("at", "window"))
+    distinct = lambda s, p: F.when(s == p, F.array(s)).otherwise(F.array(s, p))
+    found = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", *templates(F.col("text")))
+             .select("doc_id", *[windows(F.col(c), width).alias(c) for c in ("slots", "plain")])
+             .select("doc_id", F.posexplode(F.zip_with("slots", "plain", distinct)).alias("at", "hashes"))
+             .select("doc_id", "at", F.explode("hashes").alias("window"))
              .join(wanted, "window")
              .groupBy("doc_id", "item_id", "item_at").agg(F.min("at").alias("at"))
              .groupBy("doc_id", "item_id")
@@ -78,7 +88,7 @@ def _consistent(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFram
     split = lambda side: [F.split(plain_words(F.col("text")), " ").alias(f"{side}_words"),
                           F.split(template(plain_words(F.col("text"))), " ").alias(f"{side}_template")]
     aligned = F.transform("item_words", lambda w, i: F.struct(
-        w.alias("item"), F.when(i + F.col("shift") >= 0, F.get("doc_words", i + F.col("shift"))).alias("doc"),
+        F.lower(w).alias("item"), F.when(i + F.col("shift") >= 0, F.lower(F.get("doc_words", i + F.col("shift")))).alias("doc"),
         F.get("item_template", i).alias("slot"),
         F.when(i + F.col("shift") >= 0, F.get("doc_template", i + F.col("shift"))).alias("doc_slot")))
     slots = F.filter(aligned, lambda p: p.slot.isin(NUMBER, NAME, UNIT) & (p.slot == p.doc_slot))
