@@ -62,29 +62,45 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, min_words: i
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. Columns:
     ``doc_id``, ``item_id``, ``share`` (of the item's windows found) and ``exact`` (all slots
     hold the item's own values, in any letter case). At least ``min_share`` of an item's windows
-    must be found.
+    must be found. Every place of a document where they are is checked, and one that fits is enough.
     Null and empty texts, items made of numbers alone and rows without an id match nothing;
     repeated rows give one pair. Either table may be empty.
     """
     wanted = written(item_windows(items, width, min_words), "item-windows")
     sizes = wanted.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
     distinct = lambda s, p: F.when(s == p, F.array(s)).otherwise(F.array(s, p))
-    found = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", *templates(F.col("text")))
-             .select("doc_id", *[windows(F.col(c), width).alias(c) for c in ("slots", "plain")])
-             .select("doc_id", F.posexplode(F.zip_with("slots", "plain", distinct)).alias("at", "hashes"))
-             .select("doc_id", "at", F.explode("hashes").alias("window"))
-             .join(wanted, "window")
-             .groupBy("doc_id", "item_id", "item_at").agg(F.min("at").alias("at"))
-             .groupBy("doc_id", "item_id")
-             .agg(F.count("*").alias("found"), F.mode(F.col("at") - F.col("item_at"), True).alias("shift"))
-             .join(sizes, "item_id")
-             .select("doc_id", "item_id", "shift", (F.col("found") / F.col("windows")).alias("share"))
-             .where(F.col("share") >= min_share))
-    return _consistent(written(found, "item-matches"), docs, items)
+    matches = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", *templates(F.col("text")))
+               .select("doc_id", *[windows(F.col(c), width).alias(c) for c in ("slots", "plain")])
+               .select("doc_id", F.posexplode(F.zip_with("slots", "plain", distinct)).alias("at", "hashes"))
+               .select("doc_id", "at", F.explode("hashes").alias("window"))
+               .join(wanted, "window")
+               .select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    return _consistent(written(_places(written(matches, "item-matches"), sizes, min_share), "item-places"), docs, items)
+
+
+def _places(matches: DataFrame, sizes: DataFrame, min_share: float) -> DataFrame:
+    """Where in a document an item may stand: each ``shift`` between their words worth a check.
+
+    A copy word for word has all of its windows at one shift. Words added or left out spread them
+    over several, so windows are also counted together within about an item's length and within
+    the whole document; the shift with most windows then stands for all of them.
+    """
+    pair = ["doc_id", "item_id"]
+    enough = F.col("share") >= min_share
+    share = (F.countDistinct("item_at") / F.first("windows")).alias("share")
+    likely = matches.join(sizes, "item_id").groupBy(*pair).agg(share).where(enough).select(*pair)
+    matches = matches.join(likely, pair).join(sizes, "item_id")
+    alone = matches.groupBy(*pair, "shift").agg(F.count("*").alias("n"))
+    length = F.col("shift") / F.col("windows")
+    areas = F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in enumerate(
+        (F.col("shift"), F.floor(length), F.floor(length + 0.5), F.lit(0)))])
+    return (matches.join(alone, [*pair, "shift"]).withColumn("area", F.explode(areas))
+            .groupBy(*pair, "area").agg(share, F.max(F.struct("n", "shift")).alias("best"))
+            .where(enough).groupBy(*pair, F.col("best.shift").alias("shift")).agg(F.max("share").alias("share")))
 
 
 def _consistent(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Those of the matches whose slots are filled consistently."""
+    """Pairs with a place where the slots are filled consistently."""
     split = lambda side: [F.split(plain_words(F.col("text")), " ").alias(f"{side}_words"),
                           F.split(template(plain_words(F.col("text"))), " ").alias(f"{side}_template")]
     aligned = F.transform("item_words", lambda w, i: F.struct(
