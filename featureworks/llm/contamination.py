@@ -44,15 +44,47 @@ def templates(text: Column) -> list[Column]:
     return [F.split(template(words), " ").alias("slots"), F.split(template(F.lower(words)), " ").alias("plain")]
 
 
+def exact_words(text: Column) -> Column:
+    """Lower-case words of a text, numbers included."""
+    return F.split(F.lower(plain_words(text)), " ")
+
+
 def item_windows(items: DataFrame, width: int, min_words: int) -> DataFrame:
-    """Windows of the questions that hold at least ``min_words`` words beside slots."""
+    """Windows of the questions that hold at least ``min_words`` words beside slots.
+
+    A question without such a window has those of its exact words, marked ``verbatim``. ``length``
+    is the number of words in a window.
+    """
+    items = items.where(F.col("item_id").isNotNull())
     literal = F.size(F.filter(F.slice(F.col("words"), F.col("item_at") + 1, F.lit(width)),
                               lambda w: ~w.isin(NUMBER, NAME, UNIT, "")))
-    return (items.where(F.col("item_id").isNotNull())
-            .select("item_id", F.explode(F.array(*templates(F.col("text")))).alias("words"))
-            .select("item_id", "words", F.posexplode(windows(F.col("words"), width)).alias("item_at", "window"))
-            .where(F.col("window").isNotNull() & (literal >= F.least(F.lit(min_words), F.size("words"))))
-            .select("item_id", "item_at", "window").distinct())
+    cut = lambda rows: (rows.select("item_id", "words", F.posexplode(windows(F.col("words"), width)).alias("item_at", "window"))
+                        .where(F.col("window").isNotNull()))
+    columns = ["item_id", "item_at", "window", F.least(F.size("words"), F.lit(width)).alias("length")]
+    usable = (cut(items.select("item_id", F.explode(F.array(*templates(F.col("text")))).alias("words")))
+              .where(literal >= F.least(F.lit(min_words), F.size("words"))).select(*columns, F.lit(False).alias("verbatim")))
+    others = items.join(usable.select("item_id").distinct(), "item_id", "left_anti")
+    verbatim = (cut(others.select("item_id", exact_words(F.col("text")).alias("words")))
+                .where(F.col("words")[0] != "").select(*columns, F.lit(True).alias("verbatim")))
+    return usable.unionByName(verbatim).distinct()
+
+
+def text_windows(docs: DataFrame, width: int, others: list[tuple[int, bool]]) -> DataFrame:
+    """Every window of the texts with its place: ``doc_id``, ``at`` and ``window``.
+
+    Beside windows of ``width`` template words there are those of ``others``, pairs of a length
+    and whether exact words count.
+    """
+    distinct = lambda s, p: F.when(s == p, F.array(s)).otherwise(F.array(s, p))
+    exact = [exact_words(F.col("text")).alias("exact")] if any(verbatim for _, verbatim in others) else []
+    hashes = F.zip_with(windows(F.col("slots"), width), windows(F.col("plain"), width), distinct)
+    for length, verbatim in others:
+        hashes = F.zip_with(hashes, windows(F.col("exact" if verbatim else "plain"), length), F.array_append)
+        if not verbatim:
+            hashes = F.zip_with(hashes, windows(F.col("slots"), length), F.array_append)
+    return (docs.where(F.col("doc_id").isNotNull()).select("doc_id", *templates(F.col("text")), *exact)
+            .select("doc_id", F.posexplode(hashes).alias("at", "hashes"))
+            .select("doc_id", "at", F.explode("hashes").alias("window")))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, min_words: int = 3,
@@ -63,22 +95,21 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, min_words: i
     ``doc_id``, ``item_id``, ``share`` (of the item's windows found) and ``exact`` (all slots
     hold the item's own values, in any letter case). At least ``min_share`` of an item's windows
     must be found. Every place of a document where they are is checked, and one that fits is enough.
-    Null and empty texts, items made of numbers alone and rows without an id match nothing;
-    repeated rows give one pair. Either table may be empty.
+    Items with too few words beside slots, such as sums, must stand in a text with their exact
+    words and numbers. An item of one word only matches texts of one word. Null and empty texts
+    and rows without an id match nothing; repeated rows give one pair. Either table may be empty.
     """
     wanted = written(item_windows(items, width, min_words), "item-windows")
-    sizes = wanted.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
-    distinct = lambda s, p: F.when(s == p, F.array(s)).otherwise(F.array(s, p))
-    matches = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", *templates(F.col("text")))
-               .select("doc_id", *[windows(F.col(c), width).alias(c) for c in ("slots", "plain")])
-               .select("doc_id", F.posexplode(F.zip_with("slots", "plain", distinct)).alias("at", "hashes"))
-               .select("doc_id", "at", F.explode("hashes").alias("window"))
-               .join(wanted, "window")
+    sizes = wanted.groupBy("item_id").agg(
+        F.countDistinct("item_at").alias("windows"), F.when(F.first("verbatim"), 1.0).otherwise(min_share).alias("least"))
+    special = wanted.where((F.col("length") > 1) & (F.col("verbatim") | (F.col("length") < width)))
+    others = sorted((r.length, r.verbatim) for r in special.select("length", "verbatim").distinct().collect())
+    matches = (text_windows(docs, width, others).join(wanted, "window")
                .select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-    return _consistent(written(_places(written(matches, "item-matches"), sizes, min_share), "item-places"), docs, items)
+    return _consistent(written(_places(written(matches, "item-matches"), sizes), "item-places"), docs, items)
 
 
-def _places(matches: DataFrame, sizes: DataFrame, min_share: float) -> DataFrame:
+def _places(matches: DataFrame, sizes: DataFrame) -> DataFrame:
     """Where in a document an item may stand: each ``shift`` between their words worth a check.
 
     A copy word for word has all of its windows at one shift. Words added or left out spread them
@@ -86,16 +117,16 @@ def _places(matches: DataFrame, sizes: DataFrame, min_share: float) -> DataFrame
     the whole document; the shift with most windows then stands for all of them.
     """
     pair = ["doc_id", "item_id"]
-    enough = F.col("share") >= min_share
-    share = (F.countDistinct("item_at") / F.first("windows")).alias("share")
-    likely = matches.join(sizes, "item_id").groupBy(*pair).agg(share).where(enough).select(*pair)
+    enough = F.col("share") >= F.col("least")
+    share = [(F.countDistinct("item_at") / F.first("windows")).alias("share"), F.first("least").alias("least")]
+    likely = matches.join(sizes, "item_id").groupBy(*pair).agg(*share).where(enough).select(*pair)
     matches = matches.join(likely, pair).join(sizes, "item_id")
     alone = matches.groupBy(*pair, "shift").agg(F.count("*").alias("n"))
     length = F.col("shift") / F.col("windows")
     areas = F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in enumerate(
         (F.col("shift"), F.floor(length), F.floor(length + 0.5), F.lit(0)))])
     return (matches.join(alone, [*pair, "shift"]).withColumn("area", F.explode(areas))
-            .groupBy(*pair, "area").agg(share, F.max(F.struct("n", "shift")).alias("best"))
+            .groupBy(*pair, "area").agg(*share, F.max(F.struct("n", "shift")).alias("best"))
             .where(enough).groupBy(*pair, F.col("best.shift").alias("shift")).agg(F.max("share").alias("share")))
 
 
