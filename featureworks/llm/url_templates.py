@@ -1,7 +1,7 @@
 """URL filtering by path templates learned per host.
 
-Every host gets a tree of path templates. Path segments that are numbers, or that are rare at
-their depth, become wildcards; a file extension stays. Each node of the tree counts its pages
+Every host gets a tree of path templates. Path segments with few pages and labels of their own
+become wildcards; the file extension of a numbered page stays. Each node of the tree counts its pages
 and those labelled good or bad. A branch whose share of bad pages is statistically similar to
 that of its parent is merged into the parent, so a template is judged by the closest ancestor
 that stands out. Its smoothed share of bad pages decides the verdict. Explicit rules for
@@ -60,19 +60,24 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return found
 
 
-def path_templates(paths: DataFrame, min_share: float = 0.02) -> DataFrame:
+def path_templates(paths: DataFrame, min_share: float = 0.02, min_pages: int = 20, min_labels: int = 3) -> DataFrame:
     """The template of each distinct ``(host, path)``, an array of segments.
 
-    ``paths`` also has ``pages``, the number of pages on each path. A segment stays as it is
-    if it holds a letter and at least ``min_share`` of the host's pages have it at this depth.
+    ``paths`` also has ``pages`` and ``labelled``, the numbers of pages and of labelled pages on
+    each path. A segment stays as it is if ``min_pages`` pages or ``min_labels`` labelled pages of
+    the host have it at this depth, however large the host is. Without a digit, ``min_share`` of
+    the host's pages at this depth is enough too.
     """
-    segments = paths.select("host", "path", "pages", F.posexplode(F.split("path", "/")).alias("depth", "segment"))
+    place = ["host", "depth", "segment"]
+    segments = paths.select("host", "path", "pages", "labelled", F.posexplode(F.split("path", "/")).alias("depth", "segment"))
+    enough = (F.sum("pages") >= min_pages) | (F.sum("labelled") >= min_labels)
+    known = segments.groupBy(*place).agg(enough.alias("known"))
     shown = F.regexp_replace("segment", r"^[^.]*\p{N}[^.]*", "*")
-    segments = segments.withColumn("segment", shown)
+    segments = segments.join(known, place).withColumn("segment", F.when(F.col("known"), F.col("segment")).otherwise(shown))
     totals = segments.groupBy("host", "depth").agg(F.sum("pages").alias("all"))
-    common = (segments.groupBy("host", "depth", "segment").agg(F.sum("pages").alias("n")).join(totals, ["host", "depth"])
-              .select("host", "depth", "segment", (F.col("n") >= min_share * F.col("all")).alias("literal")))
-    named = segments.join(common, ["host", "depth", "segment"]).select(
+    common = (segments.groupBy(*place).agg(F.sum("pages").alias("n"), enough.alias("enough")).join(totals, ["host", "depth"])
+              .select(*place, (F.col("enough") | (F.col("n") >= min_share * F.col("all"))).alias("literal")))
+    named = segments.join(common, place).select(
         "host", "path", "depth", F.when(F.col("literal"), F.col("segment")).otherwise("*").alias("segment"))
     ordered = F.sort_array(F.collect_list(F.struct("depth", "segment")))
     return named.groupBy("host", "path").agg(ordered.getField("segment").alias("template"))
@@ -84,8 +89,8 @@ def template_verdicts(templates: DataFrame, prior_pages: float = 5.0, similar_z:
 
     ``templates`` has ``host``, ``template``, ``pages``, ``labelled`` and ``bad``. A node's share
     of bad pages is smoothed towards the share over all hosts with the weight of ``prior_pages``
-    pages. A node keeps its own share if it lies more than ``similar_z`` standard errors from its
-    parent's; otherwise it takes the parent's. Without any label, all templates are allowed.
+    pages. A node keeps its own share if its labels lie more than ``similar_z`` standard errors from
+    its parent's share; otherwise, and without labels of its own, it takes the parent's. Without any label, all templates are allowed.
     """
     counts = templates.groupBy("host", "template").agg(*[F.sum(c).alias(c) for c in ("pages", "labelled", "bad")])
     base = counts.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()[0] or 0.0
@@ -93,12 +98,12 @@ def template_verdicts(templates: DataFrame, prior_pages: float = 5.0, similar_z:
     members = (counts.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("template"))))
                .withColumn("node", prefix))
     nodes = (members.groupBy("host", "depth", "node").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
-             .select("host", "depth", "node", "n",
+             .select("host", "depth", "node", "n", "b",
                      ((F.col("b") + prior_pages * base) / (F.col("n") + prior_pages)).alias("share")))
     down = Window.partitionBy("host", "template").orderBy("depth")
     parent = F.lag("share").over(down)
-    error = F.sqrt(F.greatest(parent * (1 - parent), F.lit(0.01)) / (F.col("n") + prior_pages))
-    stands_out = parent.isNull() | (F.abs(F.col("share") - parent) > similar_z * error)
+    error = F.sqrt(F.greatest(parent * (1 - parent), F.lit(0.01)) * (F.col("n") + prior_pages))
+    stands_out = parent.isNull() | (F.abs(F.col("b") - F.col("n") * parent) > similar_z * error)
     return (members.select("host", "template", "depth", "node").join(nodes, ["host", "depth", "node"])
             .withColumn("stands_out", stands_out)
             .groupBy("host", "template")
