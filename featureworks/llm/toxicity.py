@@ -1,6 +1,6 @@
 """Toxicity scores from gradient-boosted trees over a few dense features of a text.
 
-Word stems that mark toxic texts are learned from labelled rows. Features are their density,
+Word stems and short words that mark toxic texts are learned from labelled rows. Features are their density,
 how often they follow a second-person word, and the rates of capitals, punctuation and
 obfuscated spelling. The trees' probabilities are calibrated on rows they were not fitted on.
 """
@@ -23,15 +23,20 @@ from featureworks.llm.storage import table, written
 #: Digits and signs written for letters, and the letters.
 DISGUISE, LETTERS = "013457@$!", "oieastasi"
 SECOND_PERSON = "you|your|yours|u|ur|ihr|dich|dein|deine|toi|ton|vous|votre|tú|usted|ustedes"
+#: Words shorter than the shortest stem count as a whole.
 STEM_LENGTHS = (4, 6)
+WORD_END = r"(?!\p{L})"
 
 
 def stem_pattern(stems: list[str]) -> str:
-    """A pattern for words that begin with one of ``stems``, branching letter by letter."""
+    """A pattern for words that begin with one of ``stems``, or are one of the short words in it.
+
+    It branches letter by letter.
+    """
     tree: dict = {}
     for stem in sorted(stems):
         node = tree
-        for letter in stem:
+        for letter in [*stem, *([WORD_END] if len(stem) < min(STEM_LENGTHS) else [])]:
             node = node.setdefault(letter, {})
         node[""] = {}
 
@@ -45,12 +50,12 @@ def stem_pattern(stems: list[str]) -> str:
 
 
 def toxic_stems(rows: DataFrame, min_rows: int = 5, min_odds: float = 20.0, max_stems: int = 2000) -> list[str]:
-    """Stems that are at least ``min_odds`` times as frequent in toxic rows as in others.
+    """Stems and words of 2 or 3 letters that are at least ``min_odds`` times as frequent in toxic rows.
 
     ``rows`` has ``text`` and ``toxic``. A stem must occur in ``min_rows`` toxic rows; the
     ``max_stems`` most frequent of them are used.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{2,}"), F.lit(0)))
     stems = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(*[F.left(w, F.lit(n)) for n in STEM_LENGTHS]))))
     toxic, clean = [max(1, rows.where(F.col("toxic") == label).count()) for label in (1, 0)]
     counts = (rows.select("toxic", F.explode(stems).alias("stem")).groupBy("stem")
