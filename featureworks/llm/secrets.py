@@ -5,7 +5,12 @@ Three patterns find assignments, access keys and long hexadecimal strings. All o
 
 * letters of ordinary text repeat more often than those of a uniform alphabet (chi-squared),
 * it rarely switches between small letters, capitals, digits and signs (runs),
-* it alternates between vowels and consonants (serial correlation).
+* it alternates between vowels and consonants (serial correlation),
+* it has few of the letters that are rare in most languages.
+
+The alphabet of a token decides which tests apply: letters of one case can't switch between
+classes, and hexadecimal digits repeat as often as letters of ordinary text. Digits alone are
+compared with ordinary numbers, which repeat digits and count up or down.
 
 The tests combine to one p-value. Short runs look random by chance more often than long ones,
 so the false-discovery rate is controlled apart for each band of lengths, over all texts.
@@ -41,6 +46,13 @@ RANDOM = Kind("random", r"[A-Za-z0-9+/_=-]{20,}+", 0, 20)
 #: Ordinary text: chance that two letters are equal, that the character class switches
 #: between neighbours, and that neighbours switch between vowel and consonant.
 REPEATED, CLASS_SWITCH, VOWEL_SWITCH = 0.065, 0.05, 0.6
+#: Letters that are rare in ordinary text, and their share at most.
+RARE, RARE_SHARE = "jkqvwxyz", 0.1
+#: Ordinary long numbers: chance that two digits are equal, and that neighbours differ by 1 at most.
+REPEATED_DIGIT, NEAR_DIGIT = 0.2, 0.5
+NEAR_DIGITS = "|".join(f"(?<={d})(?=[{max(d - 1, 0)}-{min(d + 1, 9)}])" for d in range(10))
+#: Alphabets in the order in which they are tried; all other tokens count as base64.
+ALPHABETS = {"digits": "[0-9]+", "letters": "[a-z]+|[A-Z]+", "hex": "[0-9a-f]+|[0-9A-F]+", "base32": "[A-Z2-7]+=*"}
 #: -log(p) is counted in steps of this size, up to a limit beyond which all are alike.
 STEP, STEPS = 0.05, 1000
 
@@ -80,20 +92,32 @@ def find_spans(docs: DataFrame) -> DataFrame:
     return written(spans, "spans")
 
 
-def surprise(token: Column) -> Column:
-    """-log(p) of a token under the hypothesis that it is ordinary text."""
+def alphabet(token: Column) -> Column:
+    """The smallest alphabet that a token may be written in."""
+    return F.coalesce(*[F.when(token.rlike(f"^(?:{pattern})$"), name) for name, pattern in ALPHABETS.items()], F.lit("base64"))
+
+
+def surprise(token: Column, kind: Column) -> Column:
+    """-log(p) of a token of the alphabet ``kind`` under the hypothesis that it is ordinary text."""
     n = F.length(token).cast("double")
+    digits, one_case = kind == "digits", kind == "letters"
+    count = lambda pattern: F.regexp_count(F.lower(token), F.lit(pattern))
+    above = lambda seen, share, places: (seen - share * places) / F.sqrt(share * (1 - share) * places)
     letters = F.array_distinct(F.split(F.lower(token), ""))
     times = F.transform(letters, lambda c: n - F.length(F.replace(F.lower(token), c, F.lit(""))))
     equal_pairs = F.aggregate(times, F.lit(0.0), lambda s, c: s + c * (c - 1))
-    expected = REPEATED * n * (n - 1)
+    expected = F.when(digits, REPEATED_DIGIT).otherwise(REPEATED) * n * (n - 1)
     uniform = (expected - equal_pairs) / F.sqrt(2 * expected + 0.005 * n * n * n)
     switches = F.regexp_count(token, F.lit(
         r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Za-z])|(?<=[0-9])(?=[^0-9])|(?<=[+/_=-])(?=[A-Za-z0-9])"))
-    runs = (switches - CLASS_SWITCH * (n - 1)) / F.sqrt(CLASS_SWITCH * (1 - CLASS_SWITCH) * (n - 1))
-    turns = F.regexp_count(F.lower(token), F.lit(r"(?<=[aeiouy])(?=[^aeiouy])|(?<=[^aeiouy])(?=[aeiouy])"))
-    serial = (VOWEL_SWITCH * (n - 1) - turns) / F.sqrt(VOWEL_SWITCH * (1 - VOWEL_SWITCH) * (n - 1))
-    z = F.least(F.greatest((uniform + runs + serial) / 3 ** 0.5, F.lit(-8.0)), F.lit(8.0))
+    turns = count(r"(?<=[aeiouy])(?=[^aeiouy])|(?<=[^aeiouy])(?=[aeiouy])")
+    tests = F.filter(F.array(
+        F.when(kind != "hex", uniform),
+        F.when(~digits & ~one_case, above(switches, CLASS_SWITCH, n - 1)),
+        F.when(digits, -above(count(NEAR_DIGITS), NEAR_DIGIT, n - 1)).otherwise(-above(turns, VOWEL_SWITCH, n - 1)),
+        F.when(one_case, above(count(f"[{RARE}]"), RARE_SHARE, n))), lambda z: z.isNotNull())
+    total = F.aggregate(tests, F.lit(0.0), lambda s, z: s + z) / F.sqrt(F.size(tests))
+    z = F.least(F.greatest(total, F.lit(-8.0)), F.lit(8.0))
     return F.log1p(F.exp(0.07056 * z * z * z + 1.5976 * z))  # logistic form of the normal tail
 
 
@@ -120,7 +144,7 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     """
     names = [k.name for k in (*KINDS, RANDOM)]
     random = F.col("rank") == len(KINDS)
-    steps = F.least(F.floor(surprise(F.col("token")) / STEP), F.lit(STEPS))
+    steps = F.least(F.floor(surprise(F.col("token"), alphabet(F.col("token"))) / STEP), F.lit(STEPS))
     spans = (find_spans(docs)
              .withColumn("band", F.when(random, F.floor(F.log2(F.length("token")))))
              .withColumn("step", F.when(random, steps)))
