@@ -1,8 +1,8 @@
-"""Near-duplicate documents, found with a forest of MinHash trees.
+"""Near-duplicate documents, found with bands of MinHash values.
 
-A document is the set of its word shingles. Every tree sorts the sets by its own sequence of
-MinHash values; sets whose sequences begin alike form a region and are candidates. Links are
-confirmed on the full sets and joined to components.
+A document is the set of its word shingles. Every tree is a band of a few MinHash values of its
+own; sets that agree in all of them form a region and are candidates. Links are confirmed on the
+full sets and joined to components.
 
 Equal sets are handled once. Crowded regions are first examined in random parts, a different
 division in each tree, which joins most of a large group of copies. What still stands apart in
