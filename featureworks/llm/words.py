@@ -29,8 +29,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and offsets of consecutive texts; a null text is empty."""
+def byte_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and offsets of groups of consecutive texts; a null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -47,7 +47,7 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     Text ``i`` of a group has the words from ``bounds[i]`` to ``bounds[i + 1]``.
     """
-    for data, offsets in _groups(texts):
+    for data, offsets in byte_groups(texts):
         space = _SPACE[data]
         new = np.concatenate(([True], space[:-1])) if len(data) else space
         new[offsets[:-1][offsets[:-1] < len(data)]] = True
