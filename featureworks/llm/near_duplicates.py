@@ -1,8 +1,10 @@
 """Near-duplicate documents, found with bands of MinHash values.
 
 A document is the set of its word shingles. Every tree is a band of a few MinHash values of its
-own; sets that agree in all of them form a region and are candidates. Links are confirmed on the
-full sets and joined to components.
+own; sets that agree in all of them form a region. In a region, sets are sorted by one byte of each
+of their MinHash values and compared with their neighbours. Those that agree with another one in as many
+values as a link makes likely are candidates, in the first tree that brings the two together. Links are
+confirmed on the full sets and joined to components.
 
 Equal sets are handled once. Crowded regions are first examined in random parts, a different
 division in each tree, which joins most of a large group of copies. What still stands apart in
@@ -38,19 +40,25 @@ COLUMNS = 4096
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (TREES * DEPTH, 2), dtype=np.uint64) | np.uint64(1)
 
 
-def _regions(sets: list[np.ndarray]) -> np.ndarray:
-    """The region of each non-empty set in each tree: a hash of ``DEPTH`` MinHash values."""
+def _regions(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The region of each non-empty set in each tree, a hash of ``DEPTH`` MinHash values, and a sketch.
+
+    The sketch has one byte of each region and one of every MinHash value.
+    """
     shingles, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
-    out = np.zeros((TREES, len(sets)), np.uint64)
+    out, sketch = np.zeros((TREES, len(sets)), np.uint64), np.empty((TREES + TREES * DEPTH, len(sets)), np.uint8)
     for i, (factor, shift) in enumerate(_SEEDS):
-        out[i // DEPTH] = mix(out[i // DEPTH] + np.minimum.reduceat(shingles * factor + shift, starts))
-    return out.T
+        least = mix(np.minimum.reduceat(shingles * factor + shift, starts))
+        sketch[TREES + i] = least & np.uint64(0xFF)
+        out[i // DEPTH] = mix(out[i // DEPTH] + least)
+    sketch[:TREES] = out & np.uint64(0xFF)
+    return out.T, sketch.T
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_shingles``, ``set_id`` and ``regions`` of each row.
+    """``doc_id``, ``text_key``, ``n_shingles``, ``set_id``, ``regions`` and ``sketch`` of each row.
 
-    The key is a 128-bit hash of the text. ``set_id`` and ``regions`` are null without shingles.
+    The key is a 128-bit hash of the text. The last three are null without shingles.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,17 +66,19 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
             for words, bounds in word_hashes(batch.column("text")):
                 sets = shingle_hashes(words, bounds, width)
                 full = [s for s in sets if len(s)]
-                regions = iter(_regions(full).view(np.int64).tolist() if full else [])
+                regions, sketches = _regions(full) if full else (np.empty((0, TREES), np.uint64), [])
+                regions, sketches = iter(regions.view(np.int64).tolist()), iter(sketches)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(at, len(sets)), batch.column("text_key").slice(at, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.array([next(regions) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                ], ["doc_id", "text_key", "n_shingles", "set_id", "regions"])
+                    pa.array([next(sketches).tobytes() if len(s) else None for s in sets], pa.binary()),
+                ], ["doc_id", "text_key", "n_shingles", "set_id", "regions", "sketch"])
                 at += len(sets)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text").mapInArrow(
-        sign, "doc_id long, text_key binary, n_shingles long, set_id binary, regions array<long>")
+        sign, "doc_id long, text_key binary, n_shingles long, set_id binary, regions array<long>, sketch binary")
 
 
 def text_key(text: Column) -> Column:
@@ -120,11 +130,12 @@ def _linker(width: int, percent: int):
     return link
 
 
-def _blocks(members: DataFrame, full: bool) -> DataFrame:
+def _blocks(members: DataFrame, full: bool, done_trees: int = 0) -> DataFrame:
     """Members of regions that span several components, dealt into blocks to compare.
 
     A block holds a part of the region. In a ``full`` comparison, it joins a part of those
-    outside the region's most frequent component with a part of all, for all such parts.
+    outside the region's most frequent component with a part of all, for all such parts. Regions of the
+    first ``done_trees`` trees that fit a block are left out.
     """
     region = ["tree", "region"]
     by_component = members.groupBy(*region, "component").agg(
@@ -137,7 +148,7 @@ def _blocks(members: DataFrame, full: bool) -> DataFrame:
     regions = regions.groupBy("size", "digest").agg(F.min(F.struct(*region, "main")).alias("r")).select(
         "r.tree", "r.region", F.ceil(F.col("size") / BLOCK).alias("parts"),
         F.ceil((F.col("size") - F.col("r.main.n")) / BLOCK).alias("apart_parts"),
-        F.col("r.main.component").alias("main"))
+        F.col("r.main.component").alias("main")).where((F.col("tree") >= done_trees) | (F.col("parts") > 1))
     rows = members.join(regions, region)
     part = F.pmod(F.xxhash64("node", "tree"), F.col("parts"))
     if not full:
@@ -150,6 +161,62 @@ def _blocks(members: DataFrame, full: bool) -> DataFrame:
     return with_all.unionByName(apart).distinct()
 
 
+def likely_linked(group: np.ndarray, tree: np.ndarray, sketch: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets have another one in their group, a run of equal values, that they may be linked to.
+
+    Neighbours are compared first, then sets further apart, until a set has such a partner or none is
+    left. Pairs that already share a region in an earlier tree don't count. A pair whose similarity is
+    exactly ``percent`` agrees in fewer values than required here with a chance of about 2 in 10 million.
+    """
+    share, values = percent / 100, TREES * DEPTH
+    least = np.floor(values * share - 5.5 * np.sqrt(values * share * (1 - share)))
+    found = np.zeros(len(group), bool)
+    left = np.arange(len(group))
+    for step in range(1, len(group)):
+        left = left[left < len(group) - step]
+        left = left[group[left] == group[left + step]]
+        if not len(left):
+            break
+        pair = left[~(found[left] & found[left + step])]
+        pair = pair[100 * np.minimum(size[pair], size[pair + step]) >= percent * np.maximum(size[pair], size[pair + step])]
+        same = sketch[pair] == sketch[pair + step]
+        together = same[:, :TREES] & same[:, TREES:].reshape(len(pair), TREES, DEPTH).all(2)
+        first = np.where(together.any(1), together.argmax(1), TREES)
+        pair = pair[(same[:, TREES:].sum(1) >= least) & (first >= tree[pair])]
+        found[pair] = found[pair + step] = True
+    return found
+
+
+def _likely_candidates(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``candidates`` that may have a link in their region.
+
+    Only sketches move. Large regions are compared in blocks, and regions with the same members once.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            block = rows["block"].to_numpy()
+            whole = int(np.searchsorted(block == block[-1], True)) if len(block) else 0  # the last block may go on
+            yield from decided(rows.slice(0, whole))
+            held = rows.slice(whole)
+        if held is not None:
+            yield from decided(held)
+
+    def decided(rows: pa.Table) -> list[pa.RecordBatch]:
+        if not len(rows):
+            return []
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        likely = likely_linked(rows["block"].to_numpy(), rows["tree"].to_numpy(), sketch, rows["n_shingles"].to_numpy(), percent)
+        return rows.select(["tree", "region", "node"]).filter(pa.array(likely)).combine_chunks().to_batches()
+
+    blocks = _blocks(candidates.withColumn("component", F.col("node")), full=True)
+    block = F.xxhash64("tree", "region", "part", "apart").alias("block")
+    return (blocks.select("tree", "region", "node", block).join(sets.select("node", "n_shingles", "sketch"), "node")
+            .repartition("block").sortWithinPartitions("block", "sketch")
+            .mapInArrow(choose, "tree int, region long, node binary").distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose shingle sets have a similarity of ``percent`` or more.
 
@@ -161,22 +228,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     signed = written(signatures(docs, width), "signatures")
     sets = (signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("set_id").alias("node"))
-            .agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("regions").alias("regions")))
+            .agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("regions").alias("regions"),
+                 F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     sets = written(sets, "sets")
-    members = sets.select("node", "text_key", F.posexplode("regions").alias("tree", "region"))
+    members = sets.select("node", F.posexplode("regions").alias("tree", "region"))
     crowded = members.groupBy("tree", "region").agg(F.count("*").alias("n")).where("n > 1")
-    candidates = written(members.join(crowded.drop("n"), ["tree", "region"]), "candidates")
-    keys = written(candidates.select("node", "text_key").distinct(), "candidate-keys")
+    crowded = written(members.join(crowded.drop("n"), ["tree", "region"]), "crowded-regions")
+    candidates = written(_likely_candidates(crowded, sets, percent), "candidates")
+    keys = written(candidates.select("node").distinct().join(sets.select("node", "text_key"), "node"), "candidate-keys")
     texts = docs.select(text_key(F.col("text")).alias("text_key"), "text").join(keys, "text_key")
     texts = written(texts.groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
 
     found = None
-    for trees, full in ((FIRST_TREES, False), (TREES, True)):
+    for trees, done in ((FIRST_TREES, 0), (TREES, FIRST_TREES)):
         labelled = candidates.where(F.col("tree") < trees)
         if found is not None:
             labelled = labelled.join(found, "node", "left")
         own = F.coalesce("component", "node") if found is not None else F.col("node")
-        blocks = _blocks(labelled.select("tree", "region", "node", own.alias("component")), full)
+        blocks = _blocks(labelled.select("tree", "region", "node", own.alias("component")), done > 0, done)
         links = (blocks.join(texts, "node").select("tree", "region", "part", "apart", "component", "text")
                  .groupBy("tree", "region", "part", "apart").applyInArrow(_linker(width, percent), "a binary, b binary"))
         if found is not None:
