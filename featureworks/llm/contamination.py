@@ -4,7 +4,8 @@ Texts and questions are turned into templates word by word: numbers, capitalised
 units after a number become typed slots. A second template keeps names as lower-case words, so
 that copies in other letter case are found too. Windows of both are looked up by hash. A
 question counts as found if enough of its windows occur in a text and its slots are filled
-consistently: wherever the question repeats a value, the text repeats one too.
+consistently: wherever the question repeats a value, the text repeats one too. Each window is compared
+where it was found, so words may have been added in between.
 """
 
 from __future__ import annotations
@@ -105,42 +106,50 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, min_words: i
     special = wanted.where((F.col("length") > 1) & (F.col("verbatim") | (F.col("length") < width)))
     others = sorted((r.length, r.verbatim) for r in special.select("length", "verbatim").distinct().collect())
     matches = (text_windows(docs, width, others).join(wanted, "window")
-               .select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+               .select("doc_id", "item_id", "item_at", "length", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     return _consistent(written(_places(written(matches, "item-matches"), sizes), "item-places"), docs, items)
 
 
 def _places(matches: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Where in a document an item may stand: each ``shift`` between their words worth a check.
+    """Where in a document an item may stand: the places of its windows, ``found``, and their ``share``.
 
-    A copy word for word has all of its windows at one shift. Words added or left out spread them
-    over several, so windows are also counted together within about an item's length and within
-    the whole document; the shift with most windows then stands for all of them.
+    A copy word for word has all of its windows at one ``shift`` between their words. Words added or left out
+    spread them over several. So each shift is completed with the nearest places of the other windows, up to
+    an item's length away. For windows further apart, all of the document is one more place, in which a window
+    that was found several times stands at the shift with most others.
     """
     pair = ["doc_id", "item_id"]
     enough = F.col("share") >= F.col("least")
-    share = [(F.countDistinct("item_at") / F.first("windows")).alias("share"), F.first("least").alias("least")]
-    likely = matches.join(sizes, "item_id").groupBy(*pair).agg(*share).where(enough).select(*pair)
-    matches = matches.join(likely, pair).join(sizes, "item_id")
-    alone = matches.groupBy(*pair, "shift").agg(F.count("*").alias("n"))
-    length = F.col("shift") / F.col("windows")
-    areas = F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in enumerate(
-        (F.col("shift"), F.floor(length), F.floor(length + 0.5), F.lit(0)))])
-    return (matches.join(alone, [*pair, "shift"]).withColumn("area", F.explode(areas))
-            .groupBy(*pair, "area").agg(*share, F.max(F.struct("n", "shift")).alias("best"))
-            .where(enough).groupBy(*pair, F.col("best.shift").alias("shift")).agg(F.max("share").alias("share")))
-
-
-def _consistent(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs with a place where the slots are filled consistently."""
+    likely = matches.join(sizes, "item_id").groupBy(*pair).agg(
+        (F.countDistinct("item_at") / F.first("windows")).alias("share"), F.first("least").alias("least")).where(enough)
+    matches = matches.join(likely.select(*pair), pair).join(sizes, "item_id")
+    area = F.floor(F.col("shift") / F.col("windows"))
+    shifts = matches.groupBy(*pair, "shift", area.alias("area")).agg(F.count("*").alias("n"))
+    around = F.explode(F.array(area - 1, area, area + 1)).alias("area")
+    away = F.abs(F.col("shift") - F.col("anchor"))
+    nearest = (matches.select("*", around).join(shifts.select(*pair, "area", F.col("shift").alias("anchor")), [*pair, "area"])
+               .where(away <= F.col("windows")).withColumn("rank", -away))
+    anywhere = matches.join(shifts.drop("area"), [*pair, "shift"]).withColumn("anchor", F.lit(None).cast("long")).withColumnRenamed("n", "rank")
+    columns = [*pair, "anchor", "item_at", "windows", "least", "rank", "shift", "length"]
+    placed = (nearest.select(*columns).unionByName(anywhere.select(*columns))
+              .groupBy(*pair, "anchor", "item_at", "windows", "least").agg(F.max(F.struct("rank", "shift", "length")).alias("best")))
+    found = F.sort_array(F.collect_list(F.struct("item_at", "best.shift", "best.length")))
+    return (placed.groupBy(*pair, "anchor", "windows", "least").agg((F.count("*") / F.col("windows")).alias("share"), found.alias("found"))
+            .where(enough).groupBy(*pair, "found").agg(F.max("share").alias("share")))
+
+
+def _consistent(places: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs with a place where the slots of the windows found are filled consistently."""
     split = lambda side: [F.split(plain_words(F.col("text")), " ").alias(f"{side}_words"),
                           F.split(template(plain_words(F.col("text"))), " ").alias(f"{side}_template")]
-    aligned = F.transform("item_words", lambda w, i: F.struct(
-        F.lower(w).alias("item"), F.when(i + F.col("shift") >= 0, F.lower(F.get("doc_words", i + F.col("shift")))).alias("doc"),
-        F.get("item_template", i).alias("slot"),
-        F.when(i + F.col("shift") >= 0, F.get("doc_template", i + F.col("shift"))).alias("doc_slot")))
+    covered = F.array_distinct(F.flatten(F.transform("found", lambda w: F.transform(
+        F.sequence(w.item_at, w.item_at + w["length"] - 1), lambda i: F.struct(i.alias("i"), (i + w["shift"]).alias("at"))))))
+    aligned = F.transform(covered, lambda p: F.struct(
+        F.lower(F.get("item_words", p.i)).alias("item"), F.lower(F.get("doc_words", p["at"])).alias("doc"),
+        F.get("item_template", p.i).alias("slot"), F.get("doc_template", p["at"]).alias("doc_slot")))
     slots = F.filter(aligned, lambda p: p.slot.isin(NUMBER, NAME, UNIT) & (p.slot == p.doc_slot))
     pairs = F.array_distinct(F.transform("slots", lambda p: F.struct(p["item"], p["doc"])))
-    return (docs.select("doc_id", "text").join(found, "doc_id").select(*found.columns, *split("doc"))
+    return (docs.select("doc_id", "text").join(places, "doc_id").select(*places.columns, *split("doc"))
             .join(items.select("item_id", *split("item")), "item_id")
             .withColumn("slots", slots)
             .where(F.size(pairs) == F.size(F.array_distinct("slots.item")))
