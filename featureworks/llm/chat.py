@@ -86,7 +86,7 @@ def transcript_digests(rendered: DataFrame) -> DataFrame:
     under_loss = F.array_join(F.transform("loss_spans", lambda s: unescape(
         F.substr(F.col("formatted"), s.start + 1, s.length))), "")
     return (rendered.withColumn("turns", parse(F.col("formatted"))).withColumn("under_loss", under_loss)
-            .select("conv_id", F.size("turns").alias("n_turns"),
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
                     F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(
                         t.role, F.lit("\n"), t.text, F.lit("\n"))), ""), 256).alias("turns_sha256"),
                     F.length("under_loss").cast("long").alias("loss_chars"),

@@ -39,13 +39,13 @@ def write_shards(docs: DataFrame, path: str, shards: int = 40, seed: int = 0, id
     """Write ``docs`` as shuffled shards under ``path`` and return the written table.
 
     Columns: ``shard``, ``slot`` (place in the shard, gapless from 0) and ``record``, a struct
-    of all columns of ``docs``, whatever their names. Every row is written once, repeated rows
-    and rows without an id or text too. An empty table gives an empty table.
+    of all columns of ``docs``, whatever their names. The id decides the shard, the id and text the bucket in
+    it. Every row is written once, repeated rows and rows without an id or text too. An empty table gives an empty table.
     """
     total = docs.agg(F.sum(record_size(F.col(text_col)))).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
     place = [shard_of(F.col(id_col), shards, seed).alias("shard"),
-             F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_col)), F.lit(buckets)).cast("int").alias("bucket")]
+             F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col)), F.lit(buckets)).cast("int").alias("bucket")]
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (docs.select(*place).groupBy("shard", "bucket").agg(F.count("*").alias("n"))
               .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
