@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.rounding import round_half_even
 from featureworks.operators import metrics as MT
-from featureworks.operators.dedup import one_per_key
+from featureworks.operators.dedup import latest_per_key, one_per_key
+from featureworks.operators.score_summaries import COUNTS, SKETCHES, merged_roc_auc, summarise_scores
 from featureworks.session import materialize
 from featureworks.sources.tables import read_table
 
@@ -52,6 +53,30 @@ def model_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.roc_auc_binned(scored_rows(spark, data_dir), BY_RUN)
 
 
+SUMMARY_KEY = ["run_id", "day"]
+
+
+def store_day_summaries(rows: DataFrame, path: str) -> None:
+    """Add the summary of each run and ``day`` in ``rows`` (scored rows) to the table at ``path``.
+
+    A delivery holds all rows of its days. One that comes again takes the place of the earlier one.
+    """
+    summaries = summarise_scores(rows, SUMMARY_KEY)
+    summaries.withColumn("delivered_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def recent_roc_auc(summaries: DataFrame, last_day: int, days: int = 7) -> DataFrame:
+    """ROC area of each run over every day up to ``last_day`` and the ``days - 1`` before it.
+
+    Only the stored summaries are read, whatever order their days arrived in. Days without a scored row in
+    their window have no row.
+    """
+    current = latest_per_key(summaries, SUMMARY_KEY, "delivered_at")
+    until = F.explode(F.sequence(F.col("day"), F.least(F.col("day") + days - 1, F.lit(last_day)))).alias("day")
+    windows = current.where(F.col("day") <= last_day).select("run_id", until, *COUNTS, *SKETCHES)
+    return merged_roc_auc(windows, SUMMARY_KEY)
+
+
 def model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.roc_curve(scored_rows(spark, data_dir), BY_RUN)
 

@@ -23,10 +23,11 @@ from featureworks.functions import text as TX
 from featureworks.functions.rounding import exact, round_half_even
 from featureworks.operators import metrics as MT
 from featureworks.operators.lexicon import Lexicon, clean_tokens
+from featureworks.operators.record_files import read_record_files, write_record_files
 from featureworks.operators.sampling import exact_holdout, ranked_by_key, shuffled_passes
 from featureworks.operators.table import fill_missing
 from featureworks.operators.wordpiece import MAX_LEN, WordPieceEncoder
-from featureworks.session import materialize, run_folder
+from featureworks.session import materialize, run_folder, stored
 from featureworks.sources.tables import read_table, write_table
 from featureworks.sources.vocabulary import save_vocabulary
 
@@ -228,6 +229,28 @@ def post_wordpiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "encoded"))
 
 
+def training_files(spark: SparkSession, data_dir: str, trainers: int = 4) -> DataFrame:
+    """Write the training layout with encoded posts and labels as record files, one shard per trainer.
+
+    Steps are dealt to the trainers in turn. Every post is encoded once, however often it is drawn. The
+    result is read back from the files.
+    """
+    train = read_table(spark, data_dir, "post_train")
+    encoder = WordPieceEncoder(read_table(spark, data_dir, "wordpiece_vocab"))
+    encoded = encode_posts(cleaned(train.withColumn("side", F.lit("train")), lexicon(spark, data_dir)), encoder)
+    inputs = ["input_ids", "attention_mask", "token_type_ids"]
+    posts_by_id = stored(encoded.select("id", *inputs).join(train.select("id", "target"), "id"))
+    sides = materialize(holdout(spark, data_dir))
+    shard = ((F.col("step") - 1) % trainers + 1).alias("shard")
+    order = ["epoch", "step", "slot"]
+    records = training_layout(sides).select("side", shard, *order, "id").join(posts_by_id, "id")
+    rows = EPOCHS * STEPS * BATCH + sides.where(F.col("side") == "test").count()
+    path = os.path.join(run_folder(spark, "post_training_files"), "records")
+    write_record_files(records, path, ["side", "shard"], order, rows)
+    return read_record_files(spark, path, ["side", "shard", *order, "id", "target", *inputs]).select(
+        "side", "shard", "file", "position", *order, "id", "target", *inputs)
+
+
 # ---------------------------------------------------------------------------------------
 # Classifier
 # ---------------------------------------------------------------------------------------
