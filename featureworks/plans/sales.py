@@ -91,8 +91,9 @@ def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("invoice_id", *[round_half_even(c, 2).alias(c) for c in measures])
 
 
-def _running(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    out = running_totals(
+def exact_running_totals(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` with ``position`` and the exact running totals in order of sale day and invoice id."""
+    return running_totals(
         df,
         order_date="sale_day",
         tiebreak="invoice_id",
@@ -104,6 +105,16 @@ def _running(df: DataFrame, partition_by: list[str]) -> DataFrame:
         partition_by=partition_by,
         integer_terms=["cum_quantity"],
     )
+
+
+def summed_terms(df: DataFrame, by: list[str]) -> DataFrame:
+    """The number of rows (``position``) and exact sums that running totals over each group end with."""
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("position"), total(F.col("quantity").cast("long")).alias("cum_quantity"),
+                               total(exact(_market_term())).alias("cum_sales"), total(exact(_profit_term())).alias("cum_profit"))
+
+
+def rounded_running_totals(out: DataFrame, partition_by: list[str]) -> DataFrame:
     return out.select(
         *partition_by,
         "invoice_id",
@@ -115,6 +126,10 @@ def _running(df: DataFrame, partition_by: list[str]) -> DataFrame:
     )
 
 
+def _running(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    return rounded_running_totals(exact_running_totals(df, partition_by), partition_by)
+
+
 def running_totals_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative quantity, sales and profit over all current invoices in date order
     (invalid dates last, ties by invoice id), computed bucket-parallel."""
@@ -307,6 +322,21 @@ def daily_totals_exact(current: DataFrame) -> DataFrame:
     )
 
 
+def daily_total_changes(changes: DataFrame) -> DataFrame:
+    """What signed changes of the current invoices add to the daily totals.
+
+    ``changes`` has a ``sign`` beside the invoice: 1 for one that comes in, -1 for one that goes. Beside
+    each sum stands the number of its non-null terms, so that a later change can empty it again.
+    """
+    rows = with_sale_day(changes).where(F.col("sale_day").isNotNull())
+    signed = lambda c: F.when(F.col("sign") > 0, c).otherwise(-c)
+    terms = {"quantity": F.col("quantity").cast("long"), "market_total": exact(_market_term()), "profit": exact(_profit_term())}
+    return rows.groupBy("branch", F.col("sale_day").alias("sale_date")).agg(
+        F.sum("sign").alias("invoices"),
+        *[F.coalesce(F.sum(signed(term)), F.lit(0)).alias(name) for name, term in terms.items()],
+        *[F.coalesce(F.sum(F.when(term.isNotNull(), F.col("sign"))), F.lit(0)).alias(f"{name}_terms") for name, term in terms.items()])
+
+
 def rounded_daily_totals(totals: DataFrame) -> DataFrame:
     return totals.select("branch", "sale_date", "invoices", "quantity",
                          round_decimal_half_even("market_total", 2).alias("market_total"),

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.plans import models, posts, sales
+from featureworks.sources.schemas import MARKET_SALES
 from featureworks.sources.upsert import LatestVersionTable
 from featureworks.streaming.posts import post_stream_features, run_post_features
-from featureworks.streaming.sales_daily import run_daily_totals, sales_stream_daily_totals
+from featureworks.streaming.sales_daily import DailyTotalsSink, run_daily_totals, sales_stream_daily_totals
+from featureworks.streaming.sales_running import RunningTotalsSink, run_running_totals, sales_stream_running_totals
 from featureworks.streaming.scores import model_scores_stream_accuracy, run_stream_accuracy
 from tests.oracle import rows_of
 
@@ -51,6 +53,48 @@ def test_daily_totals_stream_with_restart_equals_batch(spark, odd):
     assert rows_of(got.toPandas()) == rows_of(want.toPandas())
 
 
+def test_running_totals_stay_right_after_every_arrival(spark, odd, tmp_path):
+    folder = tmp_path / "in" / "market_sales.parquet"
+    folder.mkdir(parents=True)
+    lines = pq.read_table(f"{odd}/market_sales.parquet").sort_by("loaded_at")
+    parts = [lines.slice(i * len(lines) // 3, (i + 1) * len(lines) // 3 - i * len(lines) // 3) for i in range(3)]
+    for i, part in enumerate([parts[1], parts[0], parts[1], parts[2]]):  # one part is late, one comes again
+        pq.write_table(part, folder / f"part-{i}.parquet")
+        got = run_running_totals(spark, str(tmp_path / "in"), str(tmp_path / "tables"), str(tmp_path / "progress"))
+        assert rows_of(got.toPandas()) == rows_of(sales.running_totals_global(spark, str(tmp_path / "in")).toPandas())
+
+
+def made_lines(spark, rows):
+    """Till lines made up for a test: (invoice id, sale date, quantity, load day)."""
+    given = spark.createDataFrame(rows, "invoice_id string, sale_date string, quantity int, day int")
+    given = given.select("*", F.lit("BR-001").alias("branch"), F.lit(2.5).alias("unit_price"), F.lit(10.0).alias("gross_margin_pct"),
+                         F.timestamp_seconds(F.col("day") * 86400).alias("loaded_at"))
+    return given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in MARKET_SALES.fields])
+
+
+def test_small_batches_touch_only_their_own_parts(spark, tmp_path):
+    first = [(f"{i:03d}-00-0000", f"{1 + i % 12}/1/2020", i, 1) for i in range(300)]
+    moved = [("000-00-0000", "2/1/2020", None, 2), ("900-00-0000", "bad", 4, 2)]  # from January, and a new one
+    running, daily = RunningTotalsSink(spark, str(tmp_path / "running")), DailyTotalsSink(spark, str(tmp_path / "daily"))
+    everything = None
+    for number, rows in enumerate([first, moved, moved, [("900-00-0000", "3/1/2021", 4, 3)], [("900-00-0000", "N/A", 4, 4)]]):
+        batch = made_lines(spark, rows)
+        everything = batch if everything is None else everything.unionByName(batch)
+        before = running.lines.bucket_paths(), daily.current.bucket_paths()
+        for _ in range(2):  # a batch that is replayed changes nothing more
+            running.process(batch, number)
+            daily.process(batch, number)
+        after = running.lines.bucket_paths(), daily.current.bucket_paths()
+        if number:
+            assert sum(before[0].get(m) != path for m, path in after[0].items()) <= 3
+            assert sum(before[1].get(b) != path for b, path in after[1].items()) <= 2
+        current = sales.current_invoices(everything)
+        want = sales.rounded_running_totals(sales.exact_running_totals(sales.with_sale_day(current), []), [])
+        assert rows_of(running.totals().toPandas()) == rows_of(want.toPandas())
+        want = sales.rounded_daily_totals(sales.daily_totals_exact(current))
+        assert rows_of(daily.totals().toPandas()) == rows_of(want.toPandas())
+
+
 def test_daily_totals_batch_matches_sql(spark, sf001):
     from tests.oracle import assert_same
     assert_same(sales.daily_branch_totals(spark, sf001), sf001, sales.DAILY_TOTALS_SQL)
@@ -86,7 +130,7 @@ def test_post_feature_stream_equals_batch(spark, odd):
 
 
 @pytest.mark.parametrize("job, batch", [
-    (sales_stream_daily_totals, sales.daily_branch_totals), (model_scores_stream_accuracy, models.model_accuracy),
+    (sales_stream_daily_totals, sales.daily_branch_totals), (sales_stream_running_totals, sales.running_totals_global), (model_scores_stream_accuracy, models.model_accuracy),
     (post_stream_features, posts.post_text_features)])
 def test_jobs_resume_on_single_files_and_on_folders(spark, tiny, tmp_path, job, batch):
     want = batch(spark, tiny)
