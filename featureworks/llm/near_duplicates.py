@@ -232,13 +232,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                  F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     sets = written(sets, "sets")
     members = sets.select("node", F.posexplode("regions").alias("tree", "region"))
-    crowded = members.groupBy("tree", "region").agg(F.count("*").alias("n")).where("n > 1")
-    crowded = written(members.join(crowded.drop("n"), ["tree", "region"]), "crowded-regions")
+    crowded = members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")  # hashes of two trees never meet
+    crowded = written(members.join(crowded.select("region"), "region"), "crowded-regions")
     candidates = written(_likely_candidates(crowded, sets, percent), "candidates")
-    keys = written(candidates.select("node").distinct().join(sets.select("node", "text_key"), "node"), "candidate-keys")
-    texts = docs.select(text_key(F.col("text")).alias("text_key"), "text").join(keys, "text_key")
-    texts = written(texts.groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
-
     found = None
     for trees, done in ((FIRST_TREES, 0), (TREES, FIRST_TREES)):
         labelled = candidates.where(F.col("tree") < trees)
@@ -246,6 +242,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             labelled = labelled.join(found, "node", "left")
         own = F.coalesce("component", "node") if found is not None else F.col("node")
         blocks = _blocks(labelled.select("tree", "region", "node", own.alias("component")), done > 0, done)
+        blocks = written(blocks, "blocks")
+        # One exchange by set serves both the choice of a text and the join with its blocks.
+        keys = written(sets.select("node", "text_key").join(blocks.select("node").distinct(), "node"), "block-keys")
+        texts = (docs.select(text_key(F.col("text")).alias("text_key"), "text").join(keys, "text_key")
+                 .groupBy("node").agg(F.min("text").alias("text")))
         links = (blocks.join(texts, "node").select("tree", "region", "part", "apart", "component", "text")
                  .groupBy("tree", "region", "part", "apart").applyInArrow(_linker(width, percent), "a binary, b binary"))
         if found is not None:
