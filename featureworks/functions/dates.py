@@ -55,7 +55,7 @@ def sale_instant(date: Column | str, time_text: Column | str) -> Column:
     malformed."""
     d = _c(date)
     t = _c(time_text)
-    ok = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]$")
+    ok = t.rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z")
     hour = F.when(ok, F.substring(t, 1, 2).cast("int")).otherwise(F.lit(0))
     minute = F.when(ok, F.substring(t, 4, 2).cast("int")).otherwise(F.lit(0))
     return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), hour, minute,

@@ -1,8 +1,9 @@
 """Stop-word removal and lemma lookup against lexicon tables.
 
-A lexicon of bounded size (checked by counting it) is embedded in the plan as a literal
-array or map and applied token by token with ``filter`` / ``transform``, so no row leaves
-its partition. A larger lexicon is joined instead: tokens are exploded with their
+A lexicon of bounded size (checked by counting it) is embedded in the plan as literals
+and applied token by token with ``filter`` / ``transform``, so no row leaves
+its partition. Lemmas are dealt into many small maps by the hash of their form, because Spark searches a
+map from its start: a lookup takes the same time in a large lexicon as in a small one. A larger lexicon is joined instead: tokens are exploded with their
 positions, joined to the lexicon, and regrouped per row in position order.
 """
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_INLINE_ENTRIES = 50_000  # lexicons up to this size are applied as literals
+MAP_ENTRIES = 4  # forms in one of the small maps, on average
 
 
 class Lexicon:
@@ -25,20 +27,24 @@ class Lexicon:
         self.inline = n_stop <= max_inline and n_verb <= max_inline
         if self.inline:
             stops = sorted(r.word for r in self.stop_words.collect())
-            pairs = sorted((r.form, r.lemma) for r in self.verbs.collect())
-            seen: dict[str, str] = {}
-            for form, lemma in pairs:
-                seen.setdefault(form, lemma)
             self._stop_list = stops  # an IN list becomes a hash-set lookup
-            self._lemmas = (F.create_map(*[x for kv in seen.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-                            if seen else F.create_map().cast("map<string,string>"))
+            self._maps = max(1, n_verb // MAP_ENTRIES)
+            pairs = sorted((r.at, r.form, r.lemma) for r in self.verbs.select(self._map_of("form").alias("at"), "form", "lemma").collect())
+            maps: list[dict[str, str]] = [{} for _ in range(self._maps)]
+            for at, form, lemma in pairs:
+                maps[at].setdefault(form, lemma)
+            self._lemmas = F.array(*[F.create_map(*[F.lit(x) for pair in m.items() for x in pair]).cast("map<string,string>") for m in maps])
+
+    def _map_of(self, form: Column | str) -> Column:
+        """Which of the small maps holds a form."""
+        return F.pmod(F.xxhash64(form), F.lit(self._maps)).cast("int")
 
     def apply(self, df: DataFrame, tokens: str, key: str) -> DataFrame:
         """Replaces ``tokens`` with the tokens that are not stop words, each mapped to its
         lemma when it is a listed form (stop words go first, so a lemma may be one)."""
         if self.inline:
             kept = F.filter(F.col(tokens), lambda t: ~t.isin(*self._stop_list))
-            lemmatized = F.transform(kept, lambda t: F.coalesce(F.try_element_at(self._lemmas, t), t))
+            lemmatized = F.transform(kept, lambda t: F.coalesce(F.try_element_at(F.get(self._lemmas, self._map_of(t)), t), t))
             return df.withColumn(tokens, lemmatized)
         return self._joined(df, tokens, key)
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from featureworks.functions.rounding import round_half_even
 from featureworks.operators.running import order_ranges
@@ -86,8 +87,10 @@ def weighted_scores(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
 def cross_entropy(df: DataFrame, by: Sequence[str], label: str = "label", probs: str = "probability",
                   digits: int | None = 4) -> DataFrame:
     """Mean ``-ln p[label]`` per group, ``p`` clipped to [1e-7, 1 - 1e-7]; rows whose list
-    has no entry at the label's position are left out."""
-    lab = F.col(label).cast("int")
+    has no entry at the label's position are left out. A label is the number of a class or one-hot: an
+    array with a 1 at that place."""
+    one_hot = isinstance(df.schema[label].dataType, ArrayType)
+    lab = (F.array_position(F.col(label).cast("array<double>"), 1.0) - 1 if one_hot else F.col(label)).cast("int")
     p = F.when((lab >= 0) & (lab < F.size(probs)), F.try_element_at(F.col(probs), lab + 1))
     rows = df.where(F.col(label).isNotNull() & F.col(probs).isNotNull()).withColumn("__p", p)
     rows = rows.where(F.col("__p").isNotNull() & ~F.isnan("__p"))

@@ -18,6 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureworks.operators.running import order_ranges
+from featureworks.session import materialize
+
 HASH_BUCKETS = 4096  # buckets for exact ranking in hash order
 ROWS_PER_BUCKET = 1_000_000  # more buckets are used when a group is larger than this times HASH_BUCKETS
 
@@ -59,15 +62,16 @@ def buckets_for(rows: int) -> int:
 
 
 def exact_holdout(df: DataFrame, key: str, seed: int, share: float, held: str = "test",
-                  kept: str = "train") -> DataFrame:
+                  kept: str = "train", size: str | None = None) -> DataFrame:
     """Adds ``side``: exactly ``ceil(n * share)`` rows are ``held`` (the lowest in the
-    seeded hash order), the rest ``kept``. ``n`` is the number of rows, one per key.
+    seeded hash order), the rest ``kept``. ``n`` is the number of rows, one per key. With a ``size`` column,
+    each row stands for that many, and the last held one may go beyond the share.
 
     Counts by the first half of the hash, then by the second half, lead to the last held row.
     Each row then compares itself with that one, so only counts are shuffled.
     """
     hashed = (hash_unit(seed, key) * F.lit(float(1 << 32))).cast("long")
-    rows = df.select(hashed.alias("h"), F.col(key).alias("k"))
+    rows = df.select(hashed.alias("h"), F.col(key).alias("k"), (F.col(size) if size else F.lit(1)).alias("n"))
     counts = _counts(rows, F.shiftright("h", HALF))
     left = math.ceil(sum(counts.values()) * share)
     if not left:
@@ -84,7 +88,7 @@ HALF = 16  # bits in half a hash, so at most 65,536 counts reach the driver
 
 
 def _counts(rows: DataFrame, value: Column) -> dict:
-    return dict(rows.groupBy(value.alias("value")).agg(F.count(F.lit(1))).collect())
+    return dict(rows.groupBy(value.alias("value")).agg(F.sum("n")).collect())
 
 
 def _value_at(counts: dict, place: int) -> tuple:
@@ -96,20 +100,16 @@ def _value_at(counts: dict, place: int) -> tuple:
     raise ValueError("place beyond the last row")
 
 
-def ranked_by_key(df: DataFrame, key: str, quantiles: int = 1024) -> DataFrame:
-    """Adds ``rank`` (1-based) in ascending ``key`` order without a single-partition window:
-    approximate quantiles of the key cut it into ordered ranges, whose sizes give offsets."""
-    qs = [i / quantiles for i in range(1, quantiles)]
-    # At most ``quantiles - 1`` cut points reach the driver, whatever the table size.
-    cut_values = df.agg(F.array_distinct(F.percentile_approx(key, qs, 10 * quantiles)).alias("c")).first()["c"] or []
-    cuts = F.array(*[F.lit(v) for v in cut_values]) if cut_values else F.array().cast(f"array<{df.schema[key].dataType.simpleString()}>")
-    b = df.withColumn("__b", F.size(F.filter(cuts, lambda c: c < F.col(key))))
-    sizes = b.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__b", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
-    within = Window.partitionBy("__b").orderBy(key)
-    out = b.join(offsets, "__b", "inner").withColumn("rank", (F.col("__off") + F.row_number().over(within)).cast("long"))
-    return out.drop("__b", "__off")
+def ranked_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Adds ``rank`` (1-based) in ascending ``key`` order without a single-partition window: the order is
+    cut into ranges of about equal size, whose sizes give offsets."""
+    ranged = materialize(order_ranges(df, [key]))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
+    within = Window.partitionBy("__range").orderBy(key)
+    out = ranged.join(offsets, "__range").withColumn("rank", (F.col("__off") + F.row_number().over(within)).cast("long"))
+    return out.drop("__range", "__off")
 
 
 def shuffled_passes(ids: DataFrame, key: str, seed: int, positions: int) -> DataFrame:

@@ -14,6 +14,7 @@ from featureworks.functions.rounding import round_half_even
 from featureworks.operators import metrics as MT
 from featureworks.operators.dedup import latest_per_key, one_per_key
 from featureworks.operators.score_summaries import COUNTS, SKETCHES, merged_roc_auc, summarise_scores
+from featureworks.operators.table import drop_missing
 from featureworks.session import materialize
 from featureworks.sources.tables import read_table
 
@@ -23,7 +24,7 @@ BY_RUN = ["run_id"]
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows with a label; ``score`` is P(class 1)."""
     raw = read_table(spark, data_dir, "model_scores")
-    rows = raw.dropDuplicates(["run_id", "row_id"]).where(F.col("label").isNotNull())
+    rows = drop_missing(raw.dropDuplicates(["run_id", "row_id"]), ["label"])
     return rows.withColumn("score", MT.positive_score("probability"))
 
 

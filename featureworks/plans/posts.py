@@ -189,6 +189,23 @@ def post_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout(spark, data_dir).select("id", "side")
 
 
+def grouped_holdout(c: DataFrame, share: float = TEST_SHARE, seed: int = HOLDOUT_SEED) -> DataFrame:
+    """``id``, ``group_id`` and ``side`` of cleaned posts, with equal cleaned texts on one side.
+
+    ``group_id`` is the smallest id with that text; posts without any text left are one group. Groups go to
+    the test side in a seeded random order until it holds ``share`` of the posts.
+    """
+    texts = c.select("id", F.sha2(F.coalesce("clean_text", F.lit("")), 256).alias("text_key"))
+    groups = texts.groupBy("text_key").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("posts"))
+    sides = exact_holdout(stored(groups), "group_id", seed, share, size="posts")
+    return texts.join(sides, "text_key").select("id", "group_id", "side")
+
+
+def grouped_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out a fifth of the labelled posts so that no text stands on both sides."""
+    return grouped_holdout(cleaned(read_table(spark, data_dir, "post_train"), lexicon(spark, data_dir)))
+
+
 def training_layout(sides: DataFrame, batch: int = BATCH, steps: int = STEPS, epochs: int = EPOCHS,
                     seed: int = BATCH_SEED, train: str = "train", held: str = "test") -> DataFrame:
     """Training slots over repeated shuffled passes, plus validation slots in id order."""

@@ -53,6 +53,14 @@ def test_hand_worked_auc_and_log_loss(spark):
     assert MT.cross_entropy(ce, ["run_id"]).first().cross_entropy == 0.6931
 
 
+def test_one_hot_labels_give_the_same_log_loss(spark):
+    rows = [("r", 0, [0.7, 0.2, 0.1]), ("r", 2, [0.3, 0.3, 0.4]), ("r", 1, [0.5, 0.0, 0.5]), ("r", None, [1.0, 0.0, 0.0])]
+    df = spark.createDataFrame(rows, "run_id string, label int, probability array<double>")
+    one_hot = df.withColumn("label", F.when(F.col("label").isNotNull(), F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: (i == F.col("label")).cast("float"))))
+    want = MT.cross_entropy(df, ["run_id"], digits=None).first()
+    assert want.rows == 3 and MT.cross_entropy(one_hot, ["run_id"], digits=None).first() == want
+
+
 def test_auc_single_class_is_null(spark):
     df = spark.createDataFrame([("r", 0.3, 1), ("r", 0.6, 1)], "run_id string, score double, label int")
     assert MT.roc_auc(df, ["run_id"]).first().roc_auc is None
