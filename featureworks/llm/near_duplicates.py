@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm.graph import components
-from featureworks.llm.storage import table, written
+from featureworks.llm.storage import broadcast_if_small, table, written
 from featureworks.llm.words import mix, shingle_hashes, word_hashes
 
 #: With 21 trees of depth 3, sets with a similarity of 0.8 miss each other in every tree with
@@ -228,13 +228,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     signed = written(signatures(docs, width), "signatures")
     sets = (signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("set_id").alias("node"))
-            .agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("regions").alias("regions"),
+            .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("regions").alias("regions"),
                  F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     sets = written(sets, "sets")
     members = sets.select("node", F.posexplode("regions").alias("tree", "region"))
-    crowded = members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")  # hashes of two trees never meet
-    crowded = written(members.join(crowded.select("region"), "region"), "crowded-regions")
+    shared = members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")  # hashes of two trees never meet
+    shared = broadcast_if_small(written(shared.select("region"), "shared-regions"))
+    crowded = written(members.join(shared, "region"), "crowded-regions")
     candidates = written(_likely_candidates(crowded, sets, percent), "candidates")
+    keys = written(candidates.select("node").distinct().join(sets.select("node", "first.*"), "node"), "candidate-keys")
+    # One row of each set lends its text.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text")
+    texts = written(texts.join(broadcast_if_small(keys), ["doc_id", "text_key"]).select("node", "text"), "candidate-texts")
+
     found = None
     for trees, done in ((FIRST_TREES, 0), (TREES, FIRST_TREES)):
         labelled = candidates.where(F.col("tree") < trees)
@@ -242,18 +248,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             labelled = labelled.join(found, "node", "left")
         own = F.coalesce("component", "node") if found is not None else F.col("node")
         blocks = _blocks(labelled.select("tree", "region", "node", own.alias("component")), done > 0, done)
-        blocks = written(blocks, "blocks")
-        # One exchange by set serves both the choice of a text and the join with its blocks.
-        keys = written(sets.select("node", "text_key").join(blocks.select("node").distinct(), "node"), "block-keys")
-        texts = (docs.select(text_key(F.col("text")).alias("text_key"), "text").join(keys, "text_key")
-                 .groupBy("node").agg(F.min("text").alias("text")))
-        links = (blocks.join(texts, "node").select("tree", "region", "part", "apart", "component", "text")
+        # Rows that repeat an id and a text are combined in the exchange that the join needs anyway.
+        one_each = texts.groupBy("node").agg(F.min("text").alias("text"))
+        links = (blocks.join(one_each, "node").select("tree", "region", "part", "apart", "component", "text")
                  .groupBy("tree", "region", "part", "apart").applyInArrow(_linker(width, percent), "a binary, b binary"))
         if found is not None:
             links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
         found = components(links)
 
-    grouped = sets.select("node", "first_id").join(found, "node", "left").select(
+    grouped = sets.select("node", F.col("first.doc_id").alias("first_id")).join(found, "node", "left").select(
         "node", "first_id", F.coalesce("component", "node").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = grouped.join(smallest, "component").select(F.col("node").alias("set_id"), "component_id")

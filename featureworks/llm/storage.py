@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featureworks.session import checkpoint_dir
 
@@ -29,3 +30,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(keys: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``keys``, a written table of narrow rows, to be joined with texts.
+
+    Up to ``rows`` rows, some 50 MB, every executor gets a copy, so no text moves. Beyond, Spark chooses the join.
+    """
+    return F.broadcast(keys) if keys.count() <= rows else keys
