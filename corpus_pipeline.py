@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm import contamination, exact_duplicates, near_duplicates, packing, toxicity
-from featureworks.llm.storage import table, written
+from featureworks.llm.storage import broadcast_if_small, table, written
 
 
 def row_key() -> Column:
@@ -47,6 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     found = near_duplicates.near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
     dropped = written(found.where("NOT kept").select(F.col("doc_id").alias("dropped"), "text_key").distinct(), "near-duplicates")
+    dropped = broadcast_if_small(dropped)
     same = (row_key() == dropped["dropped"]) & (near_duplicates.text_key(docs["text"]) == dropped["text_key"])
     return docs.join(dropped, same, "left_anti")
 
@@ -58,7 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """
     leaks = contamination.contaminated(docs.select(row_key().alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
     leaks = written(leaks.select(F.col("doc_id").alias("dropped")).distinct(), "leaks")
-    return docs.join(leaks, row_key() == leaks["dropped"], "left_anti")
+    return docs.join(broadcast_if_small(leaks), row_key() == leaks["dropped"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
