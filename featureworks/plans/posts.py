@@ -25,6 +25,7 @@ from featureworks.operators import metrics as MT
 from featureworks.operators.lexicon import Lexicon, clean_tokens
 from featureworks.operators.record_files import read_record_files, write_record_files
 from featureworks.operators.sampling import exact_holdout, ranked_by_key, shuffled_passes
+from featureworks.operators.subword_learning import learn_vocabulary
 from featureworks.operators.table import fill_missing
 from featureworks.operators.wordpiece import MAX_LEN, WordPieceEncoder
 from featureworks.session import materialize, run_folder, stored
@@ -246,6 +247,17 @@ def post_wordpiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "encoded"))
 
 
+def learned_vocabulary(spark: SparkSession, data_dir: str, merges: int = 1000) -> DataFrame:
+    """A subword vocabulary learned from the cleaned posts of both tables.
+
+    It is saved as a table that the subword encoder takes in place of the given vocabulary.
+    """
+    texts = cleaned(posts(spark, data_dir), lexicon(spark, data_dir))
+    path = os.path.join(run_folder(spark, "post_learned_vocabulary"), "vocabulary")
+    write_table(learn_vocabulary(texts, "clean_text", merges), path)
+    return spark.read.parquet(path)
+
+
 def training_files(spark: SparkSession, data_dir: str, trainers: int = 4) -> DataFrame:
     """Write the training layout with encoded posts and labels as record files, one shard per trainer.
 
