@@ -160,6 +160,19 @@ def roc_auc(df: DataFrame, by: Sequence[str], score: str = "score", label: str =
                       (round_half_even(auc, digits) if digits is not None else auc).alias("roc_auc"))
 
 
+def calibration(df: DataFrame, by: Sequence[str], groups: int = 10, score: str = "score", label: str = "label") -> DataFrame:
+    """Scores and the share of label 1 in each of up to ``groups`` groups of rising score.
+
+    A row's ``risk_group`` is one more than the whole part of ``groups`` times the share of lower scores, so
+    equal scores share a group. Rows without a label or a score are left out.
+    """
+    ranked = cumulative_by_score(score_counts(df, by, score, label), by, score, ["rows"])
+    group = (F.floor(groups * F.col("before_rows") / F.col("all_rows")) + 1).cast("int")
+    return ranked.groupBy(*by, group.alias("risk_group")).agg(
+        F.sum("rows").alias("rows"), F.min(score).alias("min_score"), F.max(score).alias("max_score"),
+        (F.sum(F.col(score) * F.col("rows")) / F.sum("rows")).alias("mean_score"), F.sum("pos").alias("positives"))
+
+
 THRESHOLDS = 1000  # most score thresholds the approximate ROC area uses
 
 

@@ -50,6 +50,13 @@ def model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.roc_auc(scored_rows(spark, data_dir), BY_RUN)
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted risk and the share of strokes, from the lowest to the highest tenth of each run's scores."""
+    groups = MT.calibration(scored_rows(spark, data_dir), BY_RUN)
+    return groups.select("run_id", "risk_group", "rows", "min_score", "max_score", "mean_score",
+                         F.col("positives").alias("strokes"), (F.col("positives") / F.col("rows")).alias("stroke_rate"))
+
+
 def model_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.roc_auc_binned(scored_rows(spark, data_dir), BY_RUN)
 
@@ -185,6 +192,16 @@ FROM a"""
 
 MODEL_ROC_AUC_SQL = f"WITH {_SCORED}," + _AUC_BODY.format(by="run_id", src="r")
 
+MODEL_CALIBRATION_SQL = f"""
+WITH {_SCORED},
+k AS (SELECT *, (1 + 10 * (rank() OVER (PARTITION BY run_id ORDER BY score) - 1) // count(*) OVER (PARTITION BY run_id))::INTEGER
+                AS risk_group
+      FROM r WHERE score IS NOT NULL AND NOT isnan(score))
+SELECT run_id, risk_group, count(*)::BIGINT AS rows, min(score) AS min_score, max(score) AS max_score, avg(score) AS mean_score,
+       count(*) FILTER (WHERE label = 1)::BIGINT AS strokes, count(*) FILTER (WHERE label = 1) / count(*) AS stroke_rate
+FROM k GROUP BY ALL
+"""
+
 MODEL_AUC_BY_AGE_BAND_SQL = f"""
 WITH {_SCORED},
 p AS (SELECT DISTINCT ON (id) id, age FROM stroke_patients),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from featureworks.functions import text as TX
 from featureworks.functions.rounding import exact, round_half_even
 from featureworks.operators import metrics as MT
+from featureworks.operators.inference import (load_subword_bayes, predictor_from_file, score_batches,
+                                              subword_bayes_predictor)
 from featureworks.operators.lexicon import Lexicon, clean_tokens
 from featureworks.operators.record_files import read_record_files, write_record_files
 from featureworks.operators.sampling import exact_holdout, ranked_by_key, shuffled_passes
@@ -433,12 +436,13 @@ def train_subword_bayes(encoded: DataFrame, vocab_size: int, specials: list[int]
     return nb.pi.toArray(), log_like
 
 
-def post_batch_inference(spark: SparkSession, data_dir: str, model: tuple | None = None) -> DataFrame:
+def post_batch_inference(spark: SparkSession, data_dir: str, model: tuple | str | None = None,
+                         load: Callable = load_subword_bayes) -> DataFrame:
     """Apply a trained subword text model to every unlabelled post with batched Arrow
-    inference on the 25-id encodings (the model's weights are broadcast once). Without
-    ``model``, a naive Bayes over subword ids is first trained on the labelled posts,
-    standing in for the user's model."""
-    from featureworks.operators.inference import score_batches, subword_bayes_predictor
+    inference on the 25-id encodings.
+
+    ``model`` is the path of a model file, which ``load`` turns into a function of ids and mask, or the arrays
+    of a naive Bayes over subword ids. Without it, such arrays are first trained on the labelled posts."""
 
     vocab = read_table(spark, data_dir, "wordpiece_vocab")
     encoder = WordPieceEncoder(vocab)
@@ -448,9 +452,12 @@ def post_batch_inference(spark: SparkSession, data_dir: str, model: tuple | None
             read_table(spark, data_dir, "post_train").select("id", "target"), "id", "inner")
         size = vocab.agg(F.max("id")).first()[0] + 1
         model = train_subword_bayes(train, size, [encoder.cls, encoder.sep, encoder.pad])
-    shared = spark.sparkContext.broadcast(model)
+    if isinstance(model, str):
+        predictor = predictor_from_file(spark, model, load)
+    else:
+        predictor = subword_bayes_predictor(spark.sparkContext.broadcast(model))
     test = encoded.where(F.col("side") == "test")
-    p = score_batches(subword_bayes_predictor(shared), [F.col("input_ids"), F.col("attention_mask")], [MAX_LEN, MAX_LEN])
+    p = score_batches(predictor, [F.col("input_ids"), F.col("attention_mask")], [MAX_LEN, MAX_LEN])
     return test.select("id", p.alias("p_target")).withColumn(
         "prediction", F.when(F.col("p_target") > 0.5, 1).otherwise(0))
 

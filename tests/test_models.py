@@ -16,6 +16,7 @@ CASES = [
     (models.model_roc_curve, models.MODEL_ROC_CURVE_SQL),
     (models.model_metrics_report, models.MODEL_METRICS_REPORT_SQL),
     (models.training_best_metrics, models.TRAINING_BEST_METRICS_SQL),
+    (models.model_calibration, models.MODEL_CALIBRATION_SQL),
     (models.model_auc_by_age_band, models.MODEL_AUC_BY_AGE_BAND_SQL),
 ]
 

@@ -303,6 +303,24 @@ def test_batch_inference_matches_direct_scores(spark, tiny):
     assert all(abs(r.p_target - 0.5) < 1e-12 for r in flat)
 
 
+def test_batch_inference_from_a_model_file(spark, tiny, tmp_path):
+    import numpy as np
+    rng = np.random.default_rng(4)
+    prior, likelihood = np.log([0.4, 0.6]), np.log(rng.dirichlet(np.ones(552), 2))
+    np.savez(tmp_path / "model.npz", log_prior=prior, log_likelihood=likelihood)
+    scores = lambda model, **how: {r.id: r.p_target for r in posts.post_batch_inference(spark, tiny, model, **how).collect()}
+    got = scores(str(tmp_path / "model.npz"))
+    assert len(set(got.values())) > 1 and got == scores((prior, likelihood)) == scores(str(tmp_path / "model.npz"))
+    # A file in a format of the user's own, with its own reader.
+    (tmp_path / "share.txt").write_text("0.25")
+
+    def load(file):
+        share = float(file.read())
+        return lambda ids, mask: np.full(len(ids), share)
+
+    assert set(scores(str(tmp_path / "share.txt"), load=load).values()) == {0.25}
+
+
 def _lexicons(spark, data_dir):
     stops = {r.word for r in spark.read.parquet(f"{data_dir}/stop_words.parquet").collect()}
     lemmas = {r.form: r.lemma for r in spark.read.parquet(f"{data_dir}/verb_lexicon.parquet").collect()}
