@@ -28,11 +28,11 @@ def shuffled_importance(model: Model, rows: DataFrame, key: str, names: Sequence
     spark = rows.sparkSession
     rows = stored(rows.select(key, "features", "label"))
     buckets = buckets_for(rows.count())
-    takers = ranked_in_hash_order(rows, seed, key, buckets=buckets).select("rank", "features", "label")
+    takers = ranked_in_hash_order(rows, seed, key, buckets).select("rank", "features", "label")
     orders = F.explode(F.sequence(F.lit(1), F.lit(shuffles))).alias("shuffle")
     values = rows.select(key, orders, "features").select(key, "shuffle", F.posexplode("features").alias("place", "value"))
     by = ["place", "shuffle"]
-    givers = ranked_in_hash_order(values, seed, key, partition_by=by, buckets=buckets, extra_keys=by).select(*by, "rank", "value")
+    givers = ranked_in_hash_order(values, seed, key, buckets, partition_by=by, extra_keys=by).select(*by, "rank", "value")
     dealt = F.transform("features", lambda v, i: F.when(i == F.col("place"), F.col("value")).otherwise(v))
     shuffled = givers.join(takers, "rank").select(*by, "label", dealt.alias("features"))
     as_given = rows.select(F.lit(-1).alias("place"), F.lit(0).alias("shuffle"), "label", "features")

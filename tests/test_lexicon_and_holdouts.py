@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.dates import sale_instant
 from featureworks.operators.lexicon import Lexicon
-from featureworks.plans import posts
+from featureworks.plans import digits, posts
 
 
 @pytest.mark.parametrize("size, max_inline", [(0, 10), (3, 10), (3000, 5000), (3000, 100)])
@@ -43,3 +43,18 @@ def test_sale_times_with_more_than_a_time_count_as_midnight(spark):
     rows = spark.createDataFrame([("09:59",), ("09:59\n",), ("9:59",), ("24:00",), (None,)], "t string")
     hours = [r[0] for r in rows.select(F.hour(sale_instant(F.lit("2020-01-01").cast("date"), "t"))).collect()]
     assert hours == [9, 0, 0, 0, 0]
+
+
+def test_shuffles_copy_no_exploded_rows_to_all_tasks(spark, tmp_path):
+    spark.range(300).write.parquet(str(tmp_path / "ids"))
+    ids = spark.read.parquet(str(tmp_path / "ids"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000b")  # more than the ids need, less than the sizes of many buckets
+    try:
+        layout = digits.training_layout(ids.withColumnRenamed("id", "image_id"), epochs=20)
+        assert len(layout.collect()) == 20 * 288
+        plan = layout._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BuildRight" in plan.split("Initial Plan")[0] and "BuildLeft" not in plan
