@@ -34,7 +34,8 @@ def shuffled_importance(model: Model, rows: DataFrame, key: str, names: Sequence
     by = ["place", "shuffle"]
     givers = ranked_in_hash_order(values, seed, key, buckets, partition_by=by, extra_keys=by).select(*by, "rank", "value")
     dealt = F.transform("features", lambda v, i: F.when(i == F.col("place"), F.col("value")).otherwise(v))
-    shuffled = givers.join(takers, "rank").select(*by, "label", dealt.alias("features"))
+    # Both sides grow with the table, so neither is copied to all tasks, however small it looks before the explodes.
+    shuffled = givers.join(takers.hint("merge"), "rank").select(*by, "label", dealt.alias("features"))
     as_given = rows.select(F.lit(-1).alias("place"), F.lit(0).alias("shuffle"), "label", "features")
 
     score: Column = vector_to_array("probability")[1]
