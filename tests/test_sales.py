@@ -186,3 +186,11 @@ def test_a_crowded_day_is_cut_into_even_ranges(spark):
     assert len(sizes) == 10 and max(sizes) <= 2 * 20_000 / 10
     totals = running_totals(day, "day", "invoice", {"n": F.lit(1)}, buckets=10, integer_terms=["n"])
     assert totals.where("n != position").count() == 0 and totals.agg(F.max("n")).first()[0] == 20_000
+
+
+def test_report_moves_its_lines_once_for_sums_and_order(spark, tiny):
+    report = sales.report_frame(sales.current_invoices(sales.raw_sales(spark, tiny)))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange rangepartitioning" in line or "Exchange hashpartitioning" in line]
+    # The lines move by range; the hashed exchange holds the totals of the ranges.
+    assert sorted("range" if "Exchange rangepartitioning(__range" in line else "hash" for line in exchanges) == ["hash", "range"]
