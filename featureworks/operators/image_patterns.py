@@ -50,38 +50,60 @@ def centred(images: np.ndarray) -> np.ndarray:
     return out
 
 
-def patches(images: np.ndarray) -> np.ndarray:
-    """All patches of centred images, ``images x rows x columns x SIDE**2``; flat ones are all zero."""
-    p = np.lib.stride_tricks.sliding_window_view(centred(images), (SIDE, SIDE), axis=(1, 2))
-    p = p.reshape(*p.shape[:3], SIDE * SIDE).astype(np.float64)
-    p -= p.mean(axis=3, keepdims=True)
-    spread = np.sqrt((p * p).mean(axis=3, keepdims=True))
-    return np.rint(np.where(spread < FLAT, 0.0, p * (CONTRAST / np.maximum(spread, FLAT))))
+def windows(images: np.ndarray) -> np.ndarray:
+    """A view of all squares of ``images``, ``images x rows x columns x SIDE x SIDE``."""
+    return np.lib.stride_tricks.sliding_window_view(images.astype(np.float64), (SIDE, SIDE), axis=(1, 2))
+
+
+def over_squares(pick: np.ufunc, images: np.ndarray) -> np.ndarray:
+    """The greatest or least pixel of every square: along the rows first, then along the columns."""
+    rows = pick.reduce([images[:, i:HEIGHT - SIDE + 1 + i] for i in range(SIDE)])
+    return pick.reduce([rows[:, :, i:WIDTH - SIDE + 1 + i] for i in range(SIDE)])
+
+
+def evened(squares: np.ndarray) -> np.ndarray:
+    """Squares as patches of one brightness and contrast, ``squares x SIDE**2``; flat ones are all zero."""
+    p = squares.reshape(-1, SIDE * SIDE)
+    p = p - (p @ np.ones((SIDE * SIDE, 1))) / SIDE**2  # pixels are whole, so the sum is exact
+    spread = np.sqrt((p * p).mean(axis=1, keepdims=True))
+    p *= CONTRAST / np.maximum(spread, FLAT)
+    p[spread[:, 0] < FLAT] = 0
+    return np.rint(p, out=p)
 
 
 def distances(p: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     """Squared distance of each patch to each pattern."""
-    return (p * p).sum(axis=-1, keepdims=True) - 2 * (p @ patterns.T) + (patterns * patterns).sum(axis=1)
+    return np.einsum("ij,ij->i", p, p)[:, None] - 2 * (p @ patterns.T) + (patterns * patterns).sum(axis=1)
 
 
 def describe(images: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     """One row of features of length one for each image; images without any contrast get zeros."""
-    p = patches(images)
+    images = centred(images)
+    squares = windows(images)
+    inked = over_squares(np.maximum, images) > over_squares(np.minimum, images)  # the others are flat
+    p = evened(squares[inked])
     far = np.sqrt(distances(p, patterns))
-    near = np.maximum(far.mean(axis=3, keepdims=True) - far, 0) * p.any(axis=3, keepdims=True)
+    near = np.zeros((*inked.shape, len(patterns)))
+    near[inked] = np.maximum(far.mean(axis=1, keepdims=True) - far, 0) * p.any(axis=1, keepdims=True)
     rows, columns = (np.linspace(0, n, REGIONS + 1).astype(int)[:-1] for n in near.shape[1:3])
     pooled = np.add.reduceat(np.add.reduceat(near, rows, axis=1), columns, axis=2).reshape(len(images), -1)
     pooled = np.sqrt(pooled)
     return (pooled / np.maximum(np.sqrt((pooled * pooled).sum(axis=1, keepdims=True)), 1e-12)).astype(np.float32)
 
 
+def chosen_patches(images: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The patches at the places ``at`` of each image, from 0 (first square) to 1 (after the last). No others are computed."""
+    squares = windows(centred(images))
+    down, across = squares.shape[1:3]
+    row, column = np.divmod((at * (down * across)).astype(int), across)
+    return evened(squares[np.arange(len(squares))[:, None], row, column])
+
+
 def sampled_patches(images: DataFrame, each: int, seed: int) -> DataFrame:
     """``each`` seeded patches of every image (``image_id``, ``pixels``), without flat ones."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
-            p = patches(pixel_matrix(batch.column("pixels"))).reshape(batch.num_rows, -1, SIDE * SIDE)
-            where = flat(batch.column("at")).reshape(-1, each)
-            chosen = p[np.arange(len(p))[:, None], (where * p.shape[1]).astype(int)].reshape(-1, SIDE * SIDE)
+            chosen = chosen_patches(pixel_matrix(batch.column("pixels")), flat(batch.column("at")).reshape(-1, each))
             yield pa.RecordBatch.from_arrays([lists(chosen[chosen.any(axis=1)].astype(np.int32))], ["patch"])
 
     at = F.array(*[hash_unit(seed, F.lit(i), "image_id") for i in range(each)])

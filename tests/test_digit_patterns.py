@@ -1,6 +1,7 @@
 """Learned image patterns: exact k-means, features that tolerate moved digits, and suspicious labels."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -84,3 +85,21 @@ def test_few_images(spark):
     # Copies are judged without each other, so nothing is known about them.
     assert {(r.image_id, r.suggested, r.p_label) for r in digit_patterns.reviewed(blank).collect()} == {(1, 0, 0.1), (2, 0, 0.1)}
     assert digit_patterns.reviewed(blank.limit(0)).count() == 0
+
+
+def test_only_chosen_patches_are_computed():
+    rng = np.random.default_rng(4)
+    images = rng.integers(0, 256, (64, 28, 28)) * (rng.random((64, 28, 28)) < 0.1)  # made up; some squares are flat
+    images[:, :, :12] = 0
+    at = rng.random((64, 8))
+    tracemalloc.start()
+    got = IP.chosen_patches(images, at)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 * 22 * 22 * 49 * 8 / 2  # half of what all patches take
+    want = []
+    for image, places in zip(IP.centred(images), at):
+        for place in (places * 22 * 22).astype(int):
+            square = image[place // 22:place // 22 + 7, place % 22:place % 22 + 7].astype(float)
+            want.append(np.rint((square - square.mean()) * 32 / square.std()).ravel() if square.std() >= 10 else np.zeros(49))
+    assert (got == np.array(want)).all() and not got.any(axis=1).all()
